@@ -26,3 +26,22 @@ def to_double_rounded(numerator: Column, denominator: Column, digits: int, scale
     num = numerator.cast("decimal(38,6)") * F.lit(scale).cast("decimal(10,2)")
     q = F.try_divide(num, denominator.cast("decimal(38,6)"))
     return F.round(q, digits).cast("double")
+
+
+def percent(numerator: Column, denominator: Column, digits: int = 2) -> Column:
+    """``100 * numerator / denominator`` rounded half up to ``digits``, as DOUBLE.
+
+    Both inputs may be counts or money with at most two decimals.  The
+    quotient is taken in DECIMAL with 14 fraction digits and rounded once, so
+    the result is the exact quotient rounded half up.  NULL when the
+    denominator is 0 or NULL.
+    """
+    n = numerator.cast("decimal(20,2)") * F.lit(100)
+    q = F.try_divide(n.cast("decimal(24,2)"), denominator.cast("decimal(20,2)"))
+    return F.round(q, digits).cast("double")
+
+
+def money_quotient(numerator: Column, denominator: Column, digits: int = 2) -> Column:
+    """``numerator / denominator`` rounded half up to ``digits``, as DECIMAL(38, digits)."""
+    q = F.try_divide(numerator.cast("decimal(24,2)"), denominator.cast("decimal(20,0)"))
+    return F.round(q, digits).cast(f"decimal(38,{digits})")
