@@ -146,8 +146,9 @@ def sales_quarantine(spark: SparkSession, source_dir: str, batch_id: str = "b0")
     return zones.read_batch(QUARANTINE, "sales", QUARANTINE_SCHEMA, batch_id).select(*QUARANTINE_COLUMNS)
 
 
-# Landed sales with typed readings and the failed rules, in DuckDB SQL.
-JUDGED_SALES_SQL = """
+def judged_sales_sql(source: str = "sale_records") -> str:
+    """DuckDB SQL judging the sales rows of ``source`` (a table name or parenthesised query)."""
+    return """
 SELECT r.*,
   list_filter([
     CASE WHEN NOT coalesce(v_price > 0, false) THEN 'price_positive' END,
@@ -169,9 +170,13 @@ FROM (
     CASE WHEN regexp_full_match(sale_date,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?')
          THEN TRY_CAST(sale_date AS TIMESTAMP) END AS v_sale_ts
-  FROM sale_records) r
+  FROM """ + source + """ r0) r
 """
 
+
+# Landed sales with typed readings and the failed rules, in DuckDB SQL.
+JUDGED_SALES_SQL = judged_sales_sql("sale_records")
+
 # Silver sales: typed valid rows with the line total.
 VALID_SALES_SQL = (
     "SELECT v_transaction_id AS transaction_id, CAST(v_sale_ts AS DATE) AS sale_date, "
