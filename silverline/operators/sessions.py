@@ -21,14 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less time, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts.cast("timestamp_ntz"))
+from silverline.functions.times import epoch_micros, from_epoch_micros
 
 
 def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "session_start") -> DataFrame:
@@ -57,7 +50,7 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str
     rows = rows.join(carried, [key, "_b"], "left")
 
     start_us = F.coalesce(F.col("_local_start"), F.col("_carried"))
-    start = F.timestamp_add("MICROSECOND", start_us, _epoch())
+    start = from_epoch_micros(start_us)
     return rows.withColumn(out, start).drop("_us", "_b", "_prev_bucket_last", "_start_us", "_local_start", "_carried")
 
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from silverline.functions.numeric import percent
+from silverline.functions.times import utc_wall_clock
 from silverline.operators.profile import column_profile as profile_columns
 from silverline.operators.quality import FAILED_RULES
 from silverline.plans import clients as clients_plan
@@ -45,11 +45,6 @@ def reject_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return reject_rate_per_file(judged_sources(spark, source_dir))
 
 
-def utc_wall_clock(instant: Column) -> Column:
-    """A TIMESTAMP instant as its zone-less UTC wall-clock time, whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), instant)
-
-
 def lateness(business_time: Column, landed_at: Column) -> Column:
     """Hours from a zone-less business time (read as UTC) to the landing instant."""
     micros = F.timestamp_diff("MICROSECOND", business_time, utc_wall_clock(landed_at))

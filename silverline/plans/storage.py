@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from silverline.operators.quality import FAILED_RULES
+from silverline.functions.times import utc_wall_clock
 from silverline.operators.upsert import KeyedTable
 from silverline.plans import clients as clients_plan
 from silverline.plans import sales as sales_plan
-from silverline.plans.profiling import utc_wall_clock
 from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
 from silverline.sources.zones import QUARANTINE, SILVER, Zones

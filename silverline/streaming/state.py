@@ -1,0 +1,194 @@
+"""Per-key streaming state with deadlines, via ``applyInPandasWithState``.
+
+Each operator groups a stream by its key, keeps a small state per key in
+Spark's state store and sets an event-time timeout on the landing time, so
+that state is released as soon as no row can still change it.  Inputs carry
+times as microseconds since the epoch (``*_us`` columns) and the stream is
+watermarked on ``landed_at``.  With rows arriving in landing order, the
+watermark never passes a row that is still to come, so results do not
+depend on micro-batch boundaries.
+
+Outputs are change records written once per micro-batch:
+
+* ``closing_totals`` emits an ``open`` snapshot of a key's totals whenever
+  they change, a ``final`` one when the deadline passes, and ``late`` deltas
+  for rows flagged as late, which never enter the state;
+* ``gap_sessions`` emits the key's open sessions on every change and each
+  session once more as ``final`` when it can no longer grow;
+* ``first_within`` emits the rows it keeps.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+WATERMARK_DELAY = "1 minute"
+
+
+def _timeout_ms(state, due_us: int) -> int:
+    """Timeout at ``due_us``, but never at or before the current watermark."""
+    wm = state.getCurrentWatermarkMs()
+    return max(int(due_us // 1000) + 1, int(wm) + 1)
+
+
+def closing_totals(
+    stream: DataFrame, keys: list[str], measures: list[str], deadline_col: str, late_col: str | None = None
+) -> DataFrame:
+    """Running sums of ``measures`` per key, closed when the watermark passes the key's deadline.
+
+    ``stream`` has ``keys`` (primitive types), long ``measures``, a long
+    ``deadline_col`` (microseconds since the epoch, the same for all rows of a
+    key), ``landed_at`` and, optionally, a boolean ``late_col`` marking rows
+    that must be reported as late deltas instead of joining the totals.
+    Output: ``keys``, ``measures``, ``kind`` (open, final or late).
+    """
+    in_schema = stream.select(*keys).schema
+    state_schema = StructType([StructField(m, LongType()) for m in measures] + [StructField("_due", LongType())])
+    out_schema = StructType(
+        list(in_schema.fields) + [StructField(m, LongType()) for m in measures] + [StructField("kind", StringType())]
+    )
+    cols = keys + measures + [deadline_col] + ([late_col] if late_col else [])
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        def frame(values, kind):
+            return pd.DataFrame([list(key) + [int(v) for v in values] + [kind]], columns=out_schema.fieldNames())
+
+        if state.hasTimedOut:
+            if state.exists:
+                totals = list(state.get)[: len(measures)]
+                state.remove()
+                yield frame(totals, "final")
+            return
+        totals = list(state.get)[: len(measures)] if state.exists else [0] * len(measures)
+        due = state.get[len(measures)] if state.exists else None
+        late = [0] * len(measures)
+        has_on_time = has_late = False
+        for pdf in pdfs:
+            if late_col:
+                is_late = pdf[late_col].astype(bool)
+                lp, op = pdf[is_late], pdf[~is_late]
+            else:
+                lp, op = pdf.iloc[0:0], pdf
+            if len(op):
+                has_on_time = True
+                totals = [t + int(op[m].sum()) for t, m in zip(totals, measures)]
+                due = int(op[deadline_col].max()) if due is None else max(due, int(op[deadline_col].max()))
+            if len(lp):
+                has_late = True
+                late = [t + int(lp[m].sum()) for t, m in zip(late, measures)]
+        if has_on_time:
+            state.update(tuple(totals) + (due,))
+            state.setTimeoutTimestamp(_timeout_ms(state, due))
+            yield frame(totals, "open")
+        if has_late:
+            yield frame(late, "late")
+
+    return (
+        stream.withWatermark("landed_at", WATERMARK_DELAY)
+        .select(*cols, "landed_at")
+        .groupBy(*keys)
+        .applyInPandasWithState(step, out_schema, state_schema, "update", GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def gap_sessions(stream: DataFrame, key: str, ts_us: str, purchase: str, gap_us: int, lateness_us: int) -> DataFrame:
+    """Sessions per ``key``: events at most ``gap_us`` apart share one; sessions may merge.
+
+    A session is final once the watermark is past its last time plus
+    ``gap_us`` plus ``lateness_us``, the most an accepted event may land
+    after its own time.  Output: key, session_start_us, session_end_us,
+    n_events, n_purchases, kind (open or final).
+    """
+    key_type = stream.schema[key].dataType
+    state_schema = StructType([StructField("sessions", StringType())])
+    out_schema = StructType(
+        [
+            StructField(key, key_type),
+            StructField("session_start_us", LongType()),
+            StructField("session_end_us", LongType()),
+            StructField("n_events", LongType()),
+            StructField("n_purchases", LongType()),
+            StructField("kind", StringType()),
+        ]
+    )
+
+    def merge(sessions: list[list[int]]) -> list[list[int]]:
+        out: list[list[int]] = []
+        for s in sorted(sessions):
+            if out and s[0] - out[-1][1] <= gap_us:
+                last = out[-1]
+                last[1] = max(last[1], s[1])
+                last[2] += s[2]
+                last[3] += s[3]
+            else:
+                out.append(list(s))
+        return out
+
+    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        sessions = json.loads(state.get[0]) if state.exists else []
+        for pdf in pdfs:
+            if len(pdf):
+                points = pdf.groupby(ts_us).agg(n=(purchase, "size"), p=(purchase, "sum")).reset_index()
+                sessions.extend([[int(t), int(t), int(n), int(p)] for t, n, p in points[[ts_us, "n", "p"]].itertuples(index=False)])
+        sessions = merge(sessions)
+        wm_us = int(state.getCurrentWatermarkMs()) * 1000
+        done = [s for s in sessions if wm_us > s[1] + gap_us + lateness_us]
+        open_ = [s for s in sessions if not (wm_us > s[1] + gap_us + lateness_us)]
+        rows = [[k[0], s[0], s[1], s[2], s[3], "final"] for s in done] + [[k[0], s[0], s[1], s[2], s[3], "open"] for s in open_]
+        if open_:
+            state.update((json.dumps(open_),))
+            state.setTimeoutTimestamp(_timeout_ms(state, min(s[1] for s in open_) + gap_us + lateness_us))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+
+    return (
+        stream.withWatermark("landed_at", WATERMARK_DELAY)
+        .select(key, ts_us, purchase, "landed_at")
+        .groupBy(key)
+        .applyInPandasWithState(step, out_schema, state_schema, "update", GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def first_within(stream: DataFrame, key: str, time_us: str, window_us: int, payload: list[str]) -> DataFrame:
+    """Keep a row unless a row with the same key was kept at most ``window_us`` earlier.
+
+    Of rows with the same key and time, one is kept.  State per key is the
+    time of the last kept row and is dropped ``window_us`` after it.
+    """
+    fields = [stream.schema[key]] + [stream.schema[c] for c in payload] + [stream.schema[time_us]]
+    out_schema = StructType(fields)
+    state_schema = StructType([StructField("last_kept_us", LongType())])
+
+    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        last = state.get[0] if state.exists else None
+        frames = [pdf for pdf in pdfs if len(pdf)]
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values(time_us, kind="mergesort")
+        kept = []
+        for rec in rows.itertuples(index=False):
+            t = int(getattr(rec, time_us))
+            if last is None or t - last > window_us:
+                kept.append(rec)
+                last = t
+        state.update((last,))
+        state.setTimeoutTimestamp(_timeout_ms(state, last + window_us))
+        if kept:
+            yield pd.DataFrame(kept, columns=rows.columns)[out_schema.fieldNames()]
+
+    return (
+        stream.withWatermark("landed_at", WATERMARK_DELAY)
+        .select(key, *payload, time_us, "landed_at")
+        .groupBy(key)
+        .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    )
