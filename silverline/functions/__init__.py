@@ -9,7 +9,7 @@ from silverline.functions.parsing import (
     split_fields,
 )
 from silverline.functions.numeric import ratio, round_half_up, to_double_rounded
-from silverline.functions.json import json_fields, is_json_object
+from silverline.functions.json import is_json_object, json_fields, json_text_fields
 
 __all__ = [
     "ISO_TIMESTAMP_PATTERN",
@@ -22,5 +22,6 @@ __all__ = [
     "round_half_up",
     "to_double_rounded",
     "json_fields",
+    "json_text_fields",
     "is_json_object",
 ]

@@ -14,12 +14,16 @@ def is_json_object(line: Column) -> Column:
     return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
 
 
+def json_text_fields(line: Column, names: list[str]) -> Column:
+    """Struct of the named top-level fields as text, without checking that the line is an object."""
+    schema = ", ".join(f"`{n}` string" for n in names)
+    return F.from_json(line, schema, STRICT_JSON)
+
+
 def json_fields(line: Column, names: list[str]) -> Column:
     """Struct of the named top-level fields as text, NULL fields for non-objects.
 
     A string field gives its decoded content; any other value gives its JSON
     text; a missing field or JSON null gives NULL.
     """
-    schema = ", ".join(f"`{n}` string" for n in names)
-    parsed = F.from_json(line, schema, STRICT_JSON)
-    return F.when(is_json_object(line), parsed)
+    return F.when(is_json_object(line), json_text_fields(line, names))

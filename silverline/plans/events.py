@@ -24,8 +24,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from silverline.functions.json import json_fields
+from silverline.functions.json import is_json_object, json_text_fields
 from silverline.functions.parsing import SIGNED_WHOLE_PATTERN, full_match, parse_timestamp
+from silverline.operators.once import evaluate_once
 from silverline.operators.quality import Rule, judge, rejected_rows, tag_rejects, valid_rows
 from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
@@ -57,18 +58,29 @@ QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 
 def read_values(raw: DataFrame) -> DataFrame:
-    """Add the text fields ``user_id_text``, ``event``, ``ts_text`` and typed ``v_user_id``, ``v_ts``."""
-    fields = json_fields(F.col("line"), ["user_id", "event", "timestamp"])
-    out = (
-        raw.withColumn("_f", fields)
-        .withColumn("user_id_text", F.col("_f.user_id"))
-        .withColumn("event", F.col("_f.event"))
-        .withColumn("ts_text", F.col("_f.timestamp"))
-        .drop("_f")
+    """Add the text fields ``user_id_text``, ``event``, ``ts_text`` and typed ``v_user_id``, ``v_ts``.
+
+    Each line is parsed once (see :func:`evaluate_once`); the readings are
+    computed once as well, so the rules and outputs read plain columns.
+    """
+    line = F.col("line")
+    parsed = evaluate_once(
+        raw, {"_is_object": is_json_object(line), "_f": json_text_fields(line, ["user_id", "event", "timestamp"])}
     )
-    return out.withColumn(
-        "v_user_id", F.when(full_match(F.col("user_id_text"), SIGNED_WHOLE_PATTERN), F.col("user_id_text").try_cast("bigint"))
-    ).withColumn("v_ts", parse_timestamp(F.col("ts_text")))
+    obj = F.col("_is_object")
+    user_id_text = F.when(obj, F.col("_f.user_id"))
+    ts_text = F.when(obj, F.col("_f.timestamp"))
+    typed = evaluate_once(
+        parsed,
+        {
+            "user_id_text": user_id_text,
+            "event": F.when(obj, F.col("_f.event")),
+            "ts_text": ts_text,
+            "v_user_id": F.when(full_match(user_id_text, SIGNED_WHOLE_PATTERN), user_id_text.try_cast("bigint")),
+            "v_ts": parse_timestamp(ts_text),
+        },
+    )
+    return typed.drop("_is_object", "_f")
 
 
 def event_rules(known: list[str] | None = None) -> list[Rule]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from silverline.functions.json import is_json_object, json_fields
+from silverline.functions.json import is_json_object
 from silverline.plans import events as events_plan
 from silverline.sources import formats, landing
 from silverline.sources.workspace import fresh_folder
@@ -31,11 +31,11 @@ def scan_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_fields(lines: DataFrame) -> DataFrame:
     """Declared event fields as text, and whether each line is a JSON object; never fails."""
-    f = json_fields(F.col("line"), ["user_id", "event", "timestamp"])
-    return lines.select(
-        f["user_id"].alias("user_id"),
-        f["event"].alias("event"),
-        f["timestamp"].alias("ts_text"),
+    v = events_plan.read_values(lines)
+    return v.select(
+        F.col("user_id_text").alias("user_id"),
+        "event",
+        "ts_text",
         is_json_object(F.col("line")).alias("is_object"),
     )
 

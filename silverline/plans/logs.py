@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from silverline.functions.parsing import parse_timestamp, split_fields
+from silverline.operators.once import evaluate_once
 from silverline.operators.quality import Rule, judge, rejected_rows, tag_rejects, valid_rows
 from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
@@ -47,14 +48,17 @@ QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 def parse_lines(raw: DataFrame, column: str = "line") -> DataFrame:
     """Add ``ts_text``, ``level``, ``service`` (NULL when absent) and ``n_fields``; split once."""
-    return (
-        raw.withColumn("_parts", split_fields(F.col(column), ","))
-        .withColumn("ts_text", F.get(F.col("_parts"), 0))
-        .withColumn("level", F.get(F.col("_parts"), 1))
-        .withColumn("service", F.get(F.col("_parts"), 2))
-        .withColumn("n_fields", F.size(F.col("_parts")).cast("int"))
-        .drop("_parts")
-    )
+    parts = evaluate_once(raw, {"_parts": split_fields(F.col(column), ",")})
+    return evaluate_once(
+        parts,
+        {
+            "ts_text": F.get(F.col("_parts"), 0),
+            "level": F.get(F.col("_parts"), 1),
+            "service": F.get(F.col("_parts"), 2),
+            "n_fields": F.size(F.col("_parts")).cast("int"),
+            "v_ts": parse_timestamp(F.get(F.col("_parts"), 0)),
+        },
+    ).drop("_parts")
 
 
 def log_rules() -> list[Rule]:
@@ -65,8 +69,7 @@ def log_rules() -> list[Rule]:
 
 
 def judge_logs(raw: DataFrame) -> DataFrame:
-    parsed = parse_lines(raw).withColumn("v_ts", parse_timestamp(F.col("ts_text")))
-    return judge(parsed, log_rules())
+    return judge(parse_lines(raw), log_rules())
 
 
 def silver_from_judged(judged: DataFrame) -> DataFrame:

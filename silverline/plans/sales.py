@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from silverline.functions.parsing import parse_decimal, parse_timestamp, parse_whole
+from silverline.operators.once import evaluate_once
 from silverline.operators.quality import Rule, judge, rejected_rows, tag_rejects, valid_rows
 from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
@@ -64,13 +65,16 @@ QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 
 def read_values(raw: DataFrame) -> DataFrame:
-    """Add the typed readings ``v_*`` of the landed text fields."""
-    return (
-        raw.withColumn("v_price", parse_decimal(F.col("price"), 12, 2))
-        .withColumn("v_quantity", parse_whole(F.col("quantity"), "int"))
-        .withColumn("v_client_id", parse_whole(F.col("client_id"), "bigint"))
-        .withColumn("v_transaction_id", parse_whole(F.col("transaction_id"), "bigint"))
-        .withColumn("v_sale_ts", parse_timestamp(F.col("sale_date")))
+    """Add the typed readings ``v_*`` of the landed text fields, each computed once per row."""
+    return evaluate_once(
+        raw,
+        {
+            "v_price": parse_decimal(F.col("price"), 12, 2),
+            "v_quantity": parse_whole(F.col("quantity"), "int"),
+            "v_client_id": parse_whole(F.col("client_id"), "bigint"),
+            "v_transaction_id": parse_whole(F.col("transaction_id"), "bigint"),
+            "v_sale_ts": parse_timestamp(F.col("sale_date")),
+        },
     )
 
 
