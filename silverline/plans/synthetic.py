@@ -1,0 +1,138 @@
+"""Seeded test data in the landed shape: sales rows, event lines and log lines.
+
+Every random choice is a hash draw of ``(seed, field, row id)``, so the output
+depends only on ``n`` and ``seed``, never on partitioning, and any size can be
+generated in parallel with ``spark.range``.  Faults are injected with one draw
+per row against cumulative thresholds, so a row carries at most one fault.
+Times are zone-less and formatted by casting, never through a session zone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from silverline.plans.events import KNOWN_EVENTS
+
+# Products sold by the shop, with their unit price in euros.
+PRODUCTS = [
+    ("Laptop", 1200),
+    ("Mouse", 25),
+    ("Keyboard", 75),
+    ("Monitor", 300),
+    ("Headset", 100),
+    ("Webcam", 60),
+    ("USB Cable", 15),
+]
+# Log levels and the services that write logs.
+LEVELS = ["INFO", "ERROR", "WARNING", "DEBUG"]
+SERVICES = ["AuthService", "PaymentGateway", "InventoryManager", "FrontendAPI", "BackgroundJob"]
+
+START = "2025-01-01 00:00:00"
+DAYS = 31
+_SCALE = 1 << 30
+
+
+def draw(seed: int, field: str) -> Column:
+    """A uniform draw in [0, 1) for the current row, fixed by seed, field and row id."""
+    h = F.xxhash64(F.lit(seed), F.lit(field), F.col("id"))
+    return F.pmod(h, F.lit(_SCALE)).cast("double") / F.lit(float(_SCALE))
+
+
+def draw_int(seed: int, field: str, low: int, high: int) -> Column:
+    """A uniform whole number in [low, high]."""
+    return (F.lit(low) + F.floor(draw(seed, field) * (high - low + 1))).cast("int")
+
+
+def pick(seed: int, field: str, values: list) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), draw_int(seed, field, 1, len(values)))
+
+
+def random_time(seed: int) -> Column:
+    """A whole minute in the 31 days from ``START``."""
+    minutes = draw_int(seed, "day", 0, DAYS - 1) * 1440 + draw_int(seed, "hour", 0, 23) * 60 + draw_int(seed, "minute", 0, 59)
+    return F.timestamp_add("MINUTE", minutes, F.lit(START).cast("timestamp_ntz"))
+
+
+def inject_faults(df: DataFrame, seed: int, faults: list[tuple[float, dict[str, Column]]]) -> DataFrame:
+    """Replace columns by fault values for given shares of rows, at most one fault per row.
+
+    ``faults`` lists ``(share, {column: value})``; shares are stacked, so the
+    first applies to draws below its share, the next to the following range.
+    """
+    u = draw(seed, "fault")
+    out = df.withColumn("_u", u)
+    low = 0.0
+    conditions = []
+    for share, changes in faults:
+        conditions.append(((F.col("_u") >= low) & (F.col("_u") < low + share), changes))
+        low += share
+    for column in {c for _, changes in faults for c in changes}:
+        expr = F.col(column)
+        for cond, changes in reversed(conditions):
+            if column in changes:
+                expr = F.when(cond, changes[column]).otherwise(expr)
+        out = out.withColumn(column, expr)
+    return out.drop("_u")
+
+
+def _landed(df: DataFrame, dataset: str, file_name: str) -> DataFrame:
+    return df.withColumn("src_file", F.lit(f"generated/{dataset}/{file_name}")).withColumn(
+        "landed_at", F.lit("2025-02-01 00:00:00").cast("timestamp")
+    )
+
+
+def generate_sales(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` sales rows with 2% each of negative prices, non-positive quantities,
+    empty products, empty clients and invalid dates."""
+    base = spark.range(1, n + 1, numPartitions=partitions)
+    k = draw_int(seed, "product", 0, len(PRODUCTS) - 1)
+    names = F.array(*[F.lit(p) for p, _ in PRODUCTS])
+    prices = F.array(*[F.lit(v) for _, v in PRODUCTS])
+    rows = base.select(
+        "id",
+        F.col("id").cast("string").alias("transaction_id"),
+        F.to_date(random_time(seed)).cast("string").alias("sale_date"),
+        draw_int(seed, "client", 1, 20).cast("string").alias("client_id"),
+        F.get(names, k).alias("product"),
+        F.get(prices, k).cast("string").alias("price"),
+        draw_int(seed, "quantity", 1, 5).cast("string").alias("quantity"),
+    )
+    faulty = inject_faults(
+        rows,
+        seed,
+        [
+            (0.02, {"price": (-draw_int(seed, "bad_price", 10, 100)).cast("string")}),
+            (0.02, {"quantity": draw_int(seed, "bad_quantity", -2, 0).cast("string")}),
+            (0.02, {"product": F.lit("")}),
+            (0.02, {"client_id": F.lit(None).cast("string")}),
+            (0.02, {"sale_date": F.lit("invalid-date")}),
+        ],
+    )
+    return _landed(faulty.drop("id"), "sales", "sales.csv")
+
+
+def generate_events(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` JSON event lines with 3% missing users and 3% unknown event names."""
+    base = spark.range(1, n + 1, numPartitions=partitions)
+    rows = base.select(
+        "id",
+        draw_int(seed, "user", 1, 200).cast("bigint").alias("user_id"),
+        pick(seed, "event", KNOWN_EVENTS).alias("event"),
+        F.regexp_replace(random_time(seed).cast("string"), " ", "T").alias("timestamp"),
+    )
+    faulty = inject_faults(
+        rows, seed, [(0.03, {"user_id": F.lit(None).cast("bigint")}), (0.03, {"event": F.lit("unknown_action")})]
+    )
+    line = F.to_json(F.struct("user_id", "event", "timestamp"), {"ignoreNullFields": "false"})
+    return _landed(faulty.select(line.alias("line")), "events", "events.jsonl")
+
+
+def generate_logs(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """``n`` log lines ``time,LEVEL,service`` with 5% replaced by a comma-free marker."""
+    base = spark.range(0, n, numPartitions=partitions)
+    good = F.concat_ws(",", random_time(seed).cast("string"), pick(seed, "level", LEVELS), pick(seed, "service", SERVICES))
+    rows = base.select("id", good.alias("line"))
+    marker = F.concat(F.lit("MALFORMED_LOG_LINE_WITHOUT_COMMAS_"), draw_int(seed, "marker", 100, 999).cast("string"))
+    faulty = inject_faults(rows, seed, [(0.05, {"line": marker})])
+    return _landed(faulty.drop("id"), "logs", "logs.txt")

@@ -1,0 +1,41 @@
+"""Generated data is repeatable, partition-independent, and its faults are exactly the rejects."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from silverline.plans import events as events_plan
+from silverline.plans import logs as logs_plan
+from silverline.plans import sales as sales_plan
+from silverline.plans import synthetic
+
+
+def rows(df):
+    return sorted(df.collect(), key=repr)
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    assert rows(synthetic.generate_sales(spark, 500, 7, 1)) == rows(synthetic.generate_sales(spark, 500, 7, 6))
+    assert rows(synthetic.generate_events(spark, 300, 7, 1)) == rows(synthetic.generate_events(spark, 300, 7, 5))
+    assert rows(synthetic.generate_logs(spark, 300, 7, 1)) == rows(synthetic.generate_logs(spark, 300, 7, 3))
+
+
+def test_sales_faults_are_the_rejects(spark):
+    raw = synthetic.generate_sales(spark, 5000, 3)
+    judged = sales_plan.judge_sales(raw)
+    n_bad = judged.where(F.size("failed_rules") > 0).count()
+    assert 350 <= n_bad <= 650
+    multi = judged.where(F.size("failed_rules") > 1).count()
+    assert multi == 0
+    valid = sales_plan.silver_from_judged(judged)
+    assert valid.where(F.col("total") <= 0).count() == 0
+
+
+def test_events_and_logs_reject_rates(spark):
+    ev = events_plan.judge_events(synthetic.generate_events(spark, 5000, 3))
+    bad = ev.where(F.size("failed_rules") > 0).count()
+    assert 200 <= bad <= 400
+    logs = logs_plan.judge_logs(synthetic.generate_logs(spark, 5000, 3))
+    bad_logs = logs.where(F.size("failed_rules") > 0)
+    assert 170 <= bad_logs.count() <= 330
+    assert bad_logs.where(F.col("line").contains(",")).count() == 0
