@@ -22,21 +22,16 @@ def frequent_pairs(df: DataFrame, basket: list[str], item: str, min_support: flo
     of all baskets that contain both items.
     """
     items = df.where(F.col(item).isNotNull()).select(*basket, item).distinct()
-    n_baskets = items.select(*basket).distinct().agg(F.count(F.lit(1)).alias("_n"))
+    n_baskets = items.select(*basket).distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
     support_of = items.groupBy(item).agg(F.count(F.lit(1)).alias("_c"))
-    frequent = (
-        support_of.join(F.broadcast(n_baskets), how="inner")
-        .where((F.col("_c").cast("double") / F.col("_n").cast("double")) >= F.lit(min_support))
-        .select(item)
-    )
+    frequent = support_of.where((F.col("_c").cast("double") / n_baskets) >= F.lit(min_support)).select(item)
     kept = items.join(frequent, item, "left_semi")
     a = kept.select(*basket, F.col(item).alias("item_a"))
     b = kept.select(*basket, F.col(item).alias("item_b"))
     pairs = a.join(b, basket, "inner").where(F.col("item_a") < F.col("item_b"))
     counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_baskets"))
     return (
-        counted.join(F.broadcast(n_baskets), how="inner")
-        .withColumn("support", F.col("n_baskets").cast("double") / F.col("_n").cast("double"))
+        counted.withColumn("support", F.col("n_baskets").cast("double") / n_baskets)
         .where(F.col("support") >= F.lit(min_support))
         .select("item_a", "item_b", "n_baskets", "support")
     )

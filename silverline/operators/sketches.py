@@ -36,9 +36,7 @@ def heavy_hitters(df: DataFrame, item: str, include_share: float, exclude_share:
     Returns ``item, n_est`` ordered by ``n_est`` descending.
     """
     counts = df.groupBy(item).agg(F.count(F.lit(1)).alias("n_est"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
     cut = (include_share + exclude_share) / 2.0
-    kept = counts.join(F.broadcast(total), how="inner").where(
-        F.col("n_est").cast("double") >= F.lit(cut) * F.col("_n").cast("double")
-    )
+    kept = counts.where(F.col("n_est").cast("double") >= F.lit(cut) * total)
     return kept.select(item, "n_est").orderBy(F.desc("n_est"), F.asc(item))

@@ -23,15 +23,15 @@ def rfm(sales: DataFrame) -> DataFrame:
         F.count_distinct("sale_date").alias("n_days"),
         money_sum().alias("revenue"),
     )
-    latest = sales.agg(F.max("sale_date").alias("_latest"))
-    return per_client.join(F.broadcast(latest), how="inner").select(
+    latest = sales.agg(F.max("sale_date")).scalar()
+    return per_client.select(
         "client_id",
         "first_sale",
         "last_sale",
         "n_sales",
         "n_days",
         "revenue",
-        F.datediff("_latest", "last_sale").cast("int").alias("recency_days"),
+        F.datediff(latest, F.col("last_sale")).cast("int").alias("recency_days"),
     )
 
 

@@ -40,8 +40,8 @@ def health(zones: Zones, batch_id: str) -> DataFrame:
     out = None
     for dataset, (s_schema, q_schema) in JUDGED.items():
         valid = zones.read_or_empty(SILVER, dataset, s_schema).agg(F.count(F.lit(1)).alias("n_valid"))
-        rejected = zones.read_batch(QUARANTINE, dataset, q_schema, batch_id).agg(F.count(F.lit(1)).alias("n_quarantined"))
-        row = valid.join(F.broadcast(rejected), how="inner").select(F.lit(dataset).alias("dataset"), "*")
+        rejected = zones.read_batch(QUARANTINE, dataset, q_schema, batch_id).agg(F.count(F.lit(1))).scalar()
+        row = valid.select(F.lit(dataset).alias("dataset"), "n_valid", rejected.alias("n_quarantined"))
         out = row if out is None else out.unionByName(row)
     total = F.col("n_valid") + F.col("n_quarantined")
     return out.select(

@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.baskets import frequent_pairs
@@ -30,6 +30,41 @@ from silverline.plans.customers import rfm
 SEED = 42
 
 
+# Fitted models are applied as column expressions built from their parameters (a dot product
+# and a sigmoid, or the distance to each centre), so scoring is plain JVM code and no task
+# has to ship a model object.
+
+
+def _dot(features: str, weights, intercept: float):
+    arr = vector_to_array(features)
+    total = F.lit(float(intercept))
+    for i, w in enumerate(weights):
+        total = total + arr[i] * F.lit(float(w))
+    return total
+
+
+def _sigmoid(c):
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
+
+
+def _nearest_centre(features: str, centres):
+    arr = vector_to_array(features)
+    dists = []
+    for centre in centres:
+        d = F.lit(0.0)
+        for i, v in enumerate(centre):
+            d = d + F.pow(arr[i] - F.lit(float(v)), 2)
+        dists.append(d)
+    ds = F.array(*dists)
+    return (F.array_position(ds, F.array_min(ds)) - 1).cast("int")
+
+
+def _prepare_and_fit(stages: list, estimator, df: DataFrame):
+    """Fit the feature ``stages`` and then ``estimator``; return (feature model, estimator model)."""
+    prep = Pipeline(stages=stages).fit(df)
+    return prep, estimator.fit(prep.transform(df))
+
+
 # --- Client segments by k-means on recency, frequency and spend ------------------------------------
 
 
@@ -48,16 +83,14 @@ def rfm_features(sales: DataFrame) -> DataFrame:
 
 def kmeans_segments(sales: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
     feats = rfm_features(sales)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50),
-        ]
-    )
-    model = pipeline.fit(feats)
-    return model.transform(feats).select(
-        "client_id", F.col("cluster").cast("int").alias("cluster"), "recency_days", "n_sales", "revenue"
+    stages = [
+        VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+    ]
+    prep, model = _prepare_and_fit(stages, KMeans(k=k, seed=seed, featuresCol="features", maxIter=50), feats)
+    centres = [c.tolist() for c in model.clusterCenters()]
+    return prep.transform(feats).select(
+        "client_id", _nearest_centre("features", centres).alias("cluster"), "recency_days", "n_sales", "revenue"
     )
 
 
@@ -165,23 +198,22 @@ def propensity(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     Trains on cutoffs whose horizon lies fully in the past, holding out the
     last four weeks of them for evaluation, and scores the latest cutoff.
     """
-    examples = propensity_examples(events)
-    last_day = events.agg(F.max(F.to_date("ts")).alias("_last"))
-    ex = examples.join(F.broadcast(last_day), how="inner")
-    known = ex.where(F.date_add("cutoff", HORIZON_DAYS) <= F.col("_last"))
-    latest_cutoff = known.agg(F.max("cutoff").alias("_lc"))
-    known = known.join(F.broadcast(latest_cutoff), how="inner")
-    train = known.where(F.col("cutoff") <= F.date_sub("_lc", 28))
-    test = known.where(F.col("cutoff") > F.date_sub("_lc", 28))
-    assembler = VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    ex = propensity_examples(events)
+    last_day = events.agg(F.max(F.to_date("ts"))).scalar()
+    known = ex.where(F.date_add("cutoff", HORIZON_DAYS) <= last_day)
+    latest_cutoff = known.agg(F.max("cutoff")).scalar()
+    train = known.where(F.col("cutoff") <= F.date_sub(latest_cutoff, 28))
+    test = known.where(F.col("cutoff") > F.date_sub(latest_cutoff, 28))
+    stages = [
+        VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+    ]
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(train.select(*PROPENSITY_FEATURES, "label"))
-    score_at = ex.agg(F.max("cutoff").alias("_sc"))
-    current = ex.join(F.broadcast(score_at), F.col("cutoff") == F.col("_sc"))
-    p = vector_to_array("probability")[1]
-    scored = model.transform(current).select("user_id", F.col("cutoff").alias("as_of"), p.alias("p_purchase_7d"))
-    held_out = model.transform(test).select("user_id", "cutoff", "label", p.alias("p"))
+    prep, model = _prepare_and_fit(stages, lr, train.select(*PROPENSITY_FEATURES, "label"))
+    p = _sigmoid(_dot("features", model.coefficients.toArray(), model.intercept))
+    current = ex.where(F.col("cutoff") == ex.agg(F.max("cutoff")).scalar())
+    scored = prep.transform(current).select("user_id", F.col("cutoff").alias("as_of"), p.alias("p_purchase_7d"))
+    held_out = prep.transform(test).select("user_id", "cutoff", "label", p.alias("p"))
     return scored, held_out
 
 
@@ -197,12 +229,16 @@ def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_daily(sales: DataFrame, horizon: int = 30) -> DataFrame:
     daily = sales.groupBy(F.col("sale_date").alias("day")).agg(F.sum("total").cast("double").alias("revenue"))
     first = daily.agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
-    hist = daily.join(F.broadcast(first), how="inner").withColumn("t", F.datediff("day", "_d0").cast("double"))
+    d0 = daily.agg(F.min("day")).scalar()
+    hist = daily.withColumn("t", F.datediff("day", d0).cast("double"))
     hist = hist.withColumn("dow", (F.dayofweek("day") - 1).cast("double"))
-    encoder = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
+    stages = [
+        OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True),
+        VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features"),
+    ]
     lr = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(hist)
+    prep, model = _prepare_and_fit(stages, lr, hist)
+    prediction = _dot("features", model.coefficients.toArray(), model.intercept)
     future = first.select(
         "_d0", F.explode(F.sequence(F.date_add("_d1", 1), F.date_add("_d1", horizon))).alias("day")
     ).select(
@@ -210,13 +246,13 @@ def forecast_daily(sales: DataFrame, horizon: int = 30) -> DataFrame:
         F.datediff("day", "_d0").cast("double").alias("t"),
         (F.dayofweek("day") - 1).cast("double").alias("dow"),
     )
-    predicted = model.transform(future).select("day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"))
-    residual = model.transform(hist).select(F.stddev_samp(F.col("revenue") - F.col("prediction")).alias("_sd"))
-    return predicted.join(F.broadcast(residual), how="inner").select(
+    predicted = prep.transform(future).select("day", F.greatest(prediction, F.lit(0.0)).alias("forecast"))
+    sd = prep.transform(hist).select(F.stddev_samp(F.col("revenue") - prediction)).scalar()
+    return predicted.select(
         "day",
         F.round("forecast", 2).alias("forecast"),
-        F.round(F.greatest(F.col("forecast") - 1.96 * F.col("_sd"), F.lit(0.0)), 2).alias("lower"),
-        F.round(F.col("forecast") + 1.96 * F.col("_sd"), 2).alias("upper"),
+        F.round(F.greatest(F.col("forecast") - 1.96 * sd, F.lit(0.0)), 2).alias("lower"),
+        F.round(F.col("forecast") + 1.96 * sd, 2).alias("upper"),
     )
 
 
@@ -247,21 +283,20 @@ def segment_model(sales: DataFrame, clients: DataFrame, seed: int = SEED) -> tup
     train = train_all.where(bucket != 0)
     test = train_all.where(bucket == 0)
     cols = ["f_recency", "f_frequency", "f_monetary", "avg_basket"]
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=cols, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
-    ).fit(train)
-    p = vector_to_array("probability")[1]
-    out = model.transform(labelled).select(
+    stages = [
+        VectorAssembler(inputCols=cols, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+    ]
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    prep, model = _prepare_and_fit(stages, lr, train)
+    p = _sigmoid(_dot("features", model.coefficients.toArray(), model.intercept))
+    out = prep.transform(labelled).select(
         "client_id",
         "segment",
-        F.when(F.col("prediction") == 1.0, "Premium").otherwise("Standard").alias("predicted_segment"),
+        F.when(p > 0.5, "Premium").otherwise("Standard").alias("predicted_segment"),
         p.alias("p_premium"),
     )
-    held_out = model.transform(test).select("client_id", "label", "prediction", p.alias("p"))
+    held_out = prep.transform(test).select("client_id", "label", F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"), p.alias("p"))
     return out, held_out
 
 

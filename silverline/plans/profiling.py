@@ -86,10 +86,8 @@ def repetition(df: DataFrame, dataset: str, content: list[str], id_column: str |
         multi = F.lit(None).cast("bigint")
         out = counts.select(F.lit(dataset).alias("dataset"), "n_rows", "n_distinct", multi.alias("n_multi_ids"))
     else:
-        ids = df.groupBy(id_column).agg(F.count(F.lit(1)).alias("c")).agg(F.count_if(F.col("c") > 1).alias("n_multi_ids"))
-        out = counts.join(F.broadcast(ids), how="inner").select(
-            F.lit(dataset).alias("dataset"), "n_rows", "n_distinct", "n_multi_ids"
-        )
+        multi = df.groupBy(id_column).agg(F.count(F.lit(1)).alias("c")).agg(F.count_if(F.col("c") > 1)).scalar()
+        out = counts.select(F.lit(dataset).alias("dataset"), "n_rows", "n_distinct", multi.alias("n_multi_ids"))
     return out.select(
         "dataset",
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

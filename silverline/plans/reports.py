@@ -48,14 +48,9 @@ def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, value: str, share: str = "share") -> DataFrame:
-    """Add ``value / sum(value)`` as DOUBLE; the one-row total is broadcast (its size is one row)."""
-    total = df.agg(F.sum(value).cast("double").alias("_total")).withColumn("_k", F.lit(0))
-    return (
-        df.withColumn("_k", F.lit(0))
-        .join(F.broadcast(total), "_k")
-        .withColumn(share, F.col(value).cast("double") / F.col("_total"))
-        .drop("_k", "_total")
-    )
+    """Add ``value / sum(value)`` as DOUBLE; the total is a scalar subquery computed once."""
+    total = df.agg(F.sum(value).cast("double")).scalar()
+    return df.withColumn(share, F.col(value).cast("double") / total)
 
 
 def country_share(spark: SparkSession, source_dir: str) -> DataFrame:

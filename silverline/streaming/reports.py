@@ -290,8 +290,8 @@ def start_country_revenue(
 
 def read_country_revenue(spark: SparkSession, out_path: str) -> DataFrame:
     records = read_epochs(spark, out_path, COUNTRY_OUT)
-    last = records.agg(F.max("epoch").alias("_last"))
-    return records.join(F.broadcast(last), F.col("epoch") == F.col("_last")).select("country", "revenue")
+    last = records.agg(F.max("epoch")).scalar()
+    return records.where(F.col("epoch") == last).select("country", "revenue")
 
 
 def run_to_end(query: StreamingQuery) -> None:
