@@ -1,0 +1,54 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a key with a
+third of the rows becomes a third of the work of one task.  The skew-aware
+join first finds the hot keys of the large side, those holding at least
+``min_share`` of its rows (at most ``1 / min_share`` keys, found by a
+key-only partial aggregate), and then:
+
+* joins the rows of hot keys against the matching rows of the small side,
+  broadcast to every task once their number has been counted and found
+  under ``max_broadcast_rows``, so hot rows stay spread over all tasks of
+  the large side;
+* joins all other rows with an ordinary shuffle join.
+
+If the hot keys match too many rows on the small side to broadcast, the
+whole join falls back to the ordinary join (adaptive execution's skew
+splitting still applies there).  Results equal the ordinary join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Non-NULL keys holding at least ``min_share`` of the rows of ``df`` (at most 1 / min_share)."""
+    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n").cast("double") >= F.lit(min_share) * total).select(key)
+    return [r[0] for r in hot.limit(int(1 / min_share) + 1).collect()]
+
+
+def skew_aware_join(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    min_share: float = 0.01,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """``large.join(small, key, how)`` with hot keys of ``large`` joined by broadcast."""
+    if how not in ("inner", "left", "left_outer"):
+        return large.join(small, key, how)
+    hot = hot_keys(large, key, min_share)
+    if not hot:
+        return large.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    small_hot = small.where(is_hot)
+    if small_hot.count() > max_broadcast_rows:
+        return large.join(small, key, how)
+    hot_part = large.where(is_hot).join(F.broadcast(small_hot), key, how)
+    cold_part = large.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -1,0 +1,26 @@
+"""The skew-aware join returns exactly the ordinary join, hot keys included."""
+
+from __future__ import annotations
+
+from silverline.operators.joins import hot_keys, skew_aware_join
+
+
+def test_matches_ordinary_join_with_a_hot_key(spark):
+    # Made-up rows: key 1 holds half of the large side; keys 9 and NULL have no partner.
+    large = spark.createDataFrame(
+        [(1, i) for i in range(500)] + [(k % 40 + 2, i) for i, k in enumerate(range(450))] + [(9, 0), (None, 1)],
+        "k int, v int",
+    )
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(1, 45) if k != 9] + [(3, "dup")], "k int, name string")
+    assert 1 in hot_keys(large, "k", 0.2)
+    for how in ["inner", "left"]:
+        got = sorted(skew_aware_join(large, small, "k", how, min_share=0.2).collect(), key=repr)
+        want = sorted(large.join(small, "k", how).collect(), key=repr)
+        assert got == want
+
+
+def test_falls_back_when_hot_partners_are_too_many(spark):
+    large = spark.createDataFrame([(1, i) for i in range(100)], "k int, v int")
+    small = spark.createDataFrame([(1, i) for i in range(50)], "k int, w int")
+    got = skew_aware_join(large, small, "k", "inner", min_share=0.5, max_broadcast_rows=10)
+    assert got.count() == 5000
