@@ -11,6 +11,7 @@ from silverline.operators.sessions import sessions
 from silverline.plans import events as events_plan
 from silverline.plans import logs as logs_plan
 from silverline.plans.reference_sql import sql_percent
+from silverline.sources.workspace import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -58,8 +59,14 @@ def user_session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 
 
 def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each user's valid events split into sessions at gaps of more than 30 minutes."""
-    return user_session_table(events_plan.load_valid_events(spark, source_dir))
+    """Each user's valid events split into sessions at gaps of more than 30 minutes.
+
+    The valid events are written once to the scratch folder first: the
+    sessionizer reads them from several branches, and parsing the raw JSON
+    once is cheaper than once per branch.
+    """
+    events = materialize(events_plan.load_valid_events(spark, source_dir), "valid-events")
+    return user_session_table(events)
 
 
 def conversion(sessions_df: DataFrame) -> DataFrame:

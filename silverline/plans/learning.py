@@ -26,6 +26,7 @@ from silverline.plans import logs as logs_plan
 from silverline.plans import sales as sales_plan
 from silverline.plans.clients import load_clients
 from silverline.plans.customers import rfm
+from silverline.sources.workspace import materialize
 
 SEED = 42
 
@@ -82,7 +83,7 @@ def rfm_features(sales: DataFrame) -> DataFrame:
 
 
 def kmeans_segments(sales: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
-    feats = rfm_features(sales)
+    feats = materialize(rfm_features(sales), "rfm-features")
     stages = [
         VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -198,7 +199,7 @@ def propensity(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     Trains on cutoffs whose horizon lies fully in the past, holding out the
     last four weeks of them for evaluation, and scores the latest cutoff.
     """
-    ex = propensity_examples(events)
+    ex = materialize(propensity_examples(events), "propensity-examples")
     last_day = events.agg(F.max(F.to_date("ts"))).scalar()
     known = ex.where(F.date_add("cutoff", HORIZON_DAYS) <= last_day)
     latest_cutoff = known.agg(F.max("cutoff")).scalar()
@@ -227,7 +228,9 @@ def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_daily(sales: DataFrame, horizon: int = 30) -> DataFrame:
-    daily = sales.groupBy(F.col("sale_date").alias("day")).agg(F.sum("total").cast("double").alias("revenue"))
+    daily = materialize(
+        sales.groupBy(F.col("sale_date").alias("day")).agg(F.sum("total").cast("double").alias("revenue")), "daily-revenue"
+    )
     first = daily.agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))
     d0 = daily.agg(F.min("day")).scalar()
     hist = daily.withColumn("t", F.datediff("day", d0).cast("double"))
@@ -275,8 +278,11 @@ def segment_model(sales: DataFrame, clients: DataFrame, seed: int = SEED) -> tup
     feats = rfm_features(sales).withColumn(
         "avg_basket", F.log1p(F.col("revenue") / F.col("n_sales"))
     )
-    labelled = feats.join(clients.select("client_id", "segment"), "client_id", "left").withColumn(
-        "label", segment_label(F.col("segment"))
+    labelled = materialize(
+        feats.join(clients.select("client_id", "segment"), "client_id", "left").withColumn(
+            "label", segment_label(F.col("segment"))
+        ),
+        "segment-features",
     )
     train_all = labelled.where(F.col("label").isNotNull())
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("client_id")), F.lit(5))

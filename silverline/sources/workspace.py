@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of ``label``."""
     return f"{checkpoint_root(spark)}/silverline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage of a frame that several branches of a plan read, so the
+    source is scanned and parsed once instead of once per branch, and a lost
+    executor recomputes from the written table rather than from raw input.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
