@@ -9,6 +9,9 @@ re-running a batch leaves every table as after one run.
 
 from __future__ import annotations
 
+import argparse
+import sys
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -196,3 +199,27 @@ LAND_RAW_FILES_SQL = " UNION ALL ".join(
     f"SELECT '{d}' AS dataset, src_file, count(*) AS n_rows FROM {_INPUT[d]} GROUP BY src_file"
     for d in ["sales", "events", "logs"]
 )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: one full refresh; prints rows written per table, exit status 1 on failure."""
+    from silverline.session import build_session
+
+    p = argparse.ArgumentParser(description="Land, clean and aggregate one batch.")
+    p.add_argument("--source-dir", required=True, help="folder holding the landed tables")
+    p.add_argument("--root", required=True, help="zone root for Bronze, Silver, Quarantine and Gold")
+    p.add_argument("--batch-id", required=True)
+    a = p.parse_args(argv)
+    spark = build_session("silverline-full-refresh")
+    try:
+        full_refresh(spark, a.source_dir, a.root, a.batch_id).show(50, truncate=False)
+        return 0
+    except Exception as err:  # a failed stage stops the run with a non-zero status
+        print(f"full refresh failed: {type(err).__name__}: {err}", file=sys.stderr)
+        return 1
+    finally:
+        spark.stop()
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -21,7 +21,6 @@ from silverline.plans import gold
 from silverline.plans import sales as sales_plan
 from silverline.plans.clients import load_clients
 from silverline.plans.reference_sql import sql_money_quotient, sql_percent
-from silverline.sources import landing
 
 money_sum = gold.money_sum
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from silverline.plans import gold, reports
 from silverline.plans import sales as sales_plan

@@ -52,3 +52,18 @@ def test_rewriting_a_month_replaces_only_that_month(spark, data_root, tmp_path):
     assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
     plan = storage.read_by_month(spark, path).where(F.col("month") == month)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and month in plan
+
+
+def test_retry_with_no_rejects_empties_its_batch(spark, data_root, tmp_path):
+    from silverline.sources.zones import QUARANTINE, Zones
+
+    source = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(source, "sale_records.parquet"))
+    zones = Zones(spark, str(tmp_path / "z"))
+    sales_plan.clean_sales(raw, zones, "b1")
+    sales_plan.clean_sales(raw, zones, "b2")
+    valid_only = sales_plan.judge_sales(raw).where(F.size("failed_rules") == 0).select(*raw.columns)
+    sales_plan.clean_sales(valid_only, zones, "b1")
+    stored = zones.read_batches(QUARANTINE, "sales", sales_plan.QUARANTINE_SCHEMA)
+    counts = {r["batch_id"]: r["count"] for r in stored.groupBy("batch_id").count().collect()}
+    assert counts.get("b1", 0) == 0 and counts["b2"] > 0
