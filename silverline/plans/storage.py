@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -75,24 +77,33 @@ def landing_day(c: str = "landed_at"):
     return F.to_date(utc_wall_clock(F.col(c)))
 
 
-def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_run: int = 92) -> DataFrame:
+def utc_midnight(day: dt.date):
+    """The instant 00:00 UTC of ``day`` as a TIMESTAMP literal (pushable to Parquet statistics)."""
+    seconds = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    return F.timestamp_seconds(F.lit(seconds))
+
+
+def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_run: int = 183) -> DataFrame:
     """Merge landed sales into the keyed Silver table at ``path``, landing days in order.
 
-    Days are grouped into runs of ``days_per_run`` consecutive landing days;
+    Days are grouped into runs of ``days_per_run`` consecutive landing days,
+    each selected by a range on ``landed_at`` that Parquet statistics can prune;
     runs already committed are skipped, so a restart resumes after the last
     committed run.  Each run first writes its invalid rows to a quarantine
     partitioned by landing day (replacing those days), then its delta.
     Returns the current table.
     """
     table = sales_table(spark, path)
-    judged = sales_plan.judge_sales(raw).withColumn("landed_day", landing_day())
-    days = [r["landed_day"] for r in judged.select("landed_day").distinct().orderBy("landed_day").collect()]
+    days = [r[0] for r in raw.select(landing_day().alias("d")).distinct().orderBy("d").collect()]
     done = table.last_committed_seq()
     for seq, start in enumerate(range(0, len(days), days_per_run)):
         if done is not None and seq <= done:
             continue
         run_days = days[start : start + days_per_run]
-        run = judged.where(F.col("landed_day").isin(run_days))
+        low = utc_midnight(run_days[0])
+        high = utc_midnight(run_days[-1] + dt.timedelta(days=1))
+        in_run = (F.col("landed_at") >= low) & (F.col("landed_at") < high)
+        run = sales_plan.judge_sales(raw.where(in_run))
         rejected = sales_plan.quarantine_from_judged(run, f"run-{seq:05d}").withColumn("landed_day", landing_day())
         (
             rejected.write.mode("overwrite")
@@ -118,7 +129,7 @@ def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_
     return table.current().select(*UPSERT_SCHEMA.fieldNames())
 
 
-def sales_upsert_by_id(spark: SparkSession, source_dir: str, days_per_run: int = 92) -> DataFrame:
+def sales_upsert_by_id(spark: SparkSession, source_dir: str, days_per_run: int = 183) -> DataFrame:
     """Merge all landed sales by landing day into a fresh keyed table; latest valid version per id."""
     path = fresh_folder(spark, "sales-upsert")
     return merge_landing_days(spark, landing.read_sales(spark, source_dir), path, days_per_run)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -82,11 +83,15 @@ def start_validation(
     d = DATASETS[dataset]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        judged = d.judge(batch)
-        zones = Zones(batch.sparkSession, out_root)
-        batch_id = micro_batch_id(epoch_id)
-        zones.write_batch(d.quarantine(judged, batch_id), QUARANTINE, dataset, batch_id)
-        write_epoch(d.silver(judged), f"{out_root}/silver/{dataset}", epoch_id)
+        # A micro-batch is bounded by the trigger, so it is kept for its two writes.
+        judged = d.judge(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            zones = Zones(batch.sparkSession, out_root)
+            batch_id = micro_batch_id(epoch_id)
+            zones.write_batch(d.quarantine(judged, batch_id), QUARANTINE, dataset, batch_id)
+            write_epoch(d.silver(judged), f"{out_root}/silver/{dataset}", epoch_id)
+        finally:
+            judged.unpersist()
 
     stream = landed_stream(spark, landing_path, d.raw_schema, max_files_per_trigger)
     return foreach_epoch(stream, sink, checkpoint, "append", available_now)
