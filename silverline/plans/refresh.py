@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +64,27 @@ def landed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     return out
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from a thread pool; the first failure is raised.
+
+    Datasets of one run do not depend on each other, so their jobs can share
+    the cluster instead of queueing; within a task, writes keep their order.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def clean_all(spark: SparkSession, sources: dict[str, DataFrame | None], zones: Zones, batch_id: str) -> DataFrame:
     """Write all Silver tables and the batch's quarantines; one row of counts per dataset."""
-    counts = {
-        "sales": sales_plan.clean_sales(sources["sales"], zones, batch_id),
-        "events": events_plan.clean_events(sources["events"], zones, batch_id),
-        "clients": clients_plan.clean_clients(sources["clients"], zones),
-        "logs": logs_plan.clean_logs(sources.get("logs"), zones, batch_id),
-    }
+    counts = run_concurrently(
+        {
+            "sales": lambda: sales_plan.clean_sales(sources["sales"], zones, batch_id),
+            "events": lambda: events_plan.clean_events(sources["events"], zones, batch_id),
+            "clients": lambda: clients_plan.clean_clients(sources["clients"], zones),
+            "logs": lambda: logs_plan.clean_logs(sources.get("logs"), zones, batch_id),
+        }
+    )
     rows = [(d, counts[d]["n_input"], counts[d]["n_valid"], counts[d]["n_quarantined"]) for d in DATASETS]
     return spark.createDataFrame(rows, CLEAN_COUNTS_SCHEMA)
 
@@ -79,12 +94,14 @@ def build_gold(spark: SparkSession, zones: Zones) -> DataFrame:
     sales = zones.read(SILVER, "sales", sales_plan.SILVER_SCHEMA)
     clients = zones.read(SILVER, "clients", clients_plan.SCHEMA)
     logs = zones.read_or_empty(SILVER, "logs", logs_plan.SILVER_SCHEMA)
-    n = {
-        "revenue_by_product": zones.write(gold.revenue_per_product(sales), GOLD, "revenue_by_product"),
-        "revenue_by_country": zones.write(gold.revenue_per_country(sales, clients), GOLD, "revenue_by_country"),
-        "daily_sales": zones.write(gold.sales_per_day(sales), GOLD, "daily_sales"),
-        "log_level_counts": zones.write(gold.logs_per_level(logs), GOLD, "log_level_counts"),
-    }
+    n = run_concurrently(
+        {
+            "revenue_by_product": lambda: zones.write(gold.revenue_per_product(sales), GOLD, "revenue_by_product"),
+            "revenue_by_country": lambda: zones.write(gold.revenue_per_country(sales, clients), GOLD, "revenue_by_country"),
+            "daily_sales": lambda: zones.write(gold.sales_per_day(sales), GOLD, "daily_sales"),
+            "log_level_counts": lambda: zones.write(gold.logs_per_level(logs), GOLD, "log_level_counts"),
+        }
+    )
     return spark.createDataFrame([(t, n[t]) for t in GOLD_TABLES], GOLD_COUNTS_SCHEMA)
 
 
@@ -92,11 +109,10 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, batch_id: str)
     """Land, clean and aggregate one batch under zone ``root``; rows written per zone table."""
     zones = Zones(spark, root)
     sources = landed_sources(spark, source_dir)
-    rows = []
-    for dataset in DATASETS:
-        df = sources.get(dataset)
-        if df is not None:
-            rows.append((BRONZE, dataset, bronze.land(zones, dataset, df)))
+    landed_counts = run_concurrently(
+        {d: (lambda d=d: bronze.land(zones, d, sources[d])) for d in DATASETS if sources.get(d) is not None}
+    )
+    rows = [(BRONZE, d, landed_counts[d]) for d in DATASETS if d in landed_counts]
     landed = {d: zones.read(BRONZE, d) for d in DATASETS if sources.get(d) is not None}
     landed.setdefault("logs", None)
     cleaned = {r["dataset"]: r for r in clean_all(spark, landed, zones, batch_id).collect()}
