@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from silverline.functions.parsing import parse_timestamp, split_fields
+from silverline.functions.parsing import parse_timestamp
+from silverline.operators.delimited import parse_delimited
 from silverline.operators.once import evaluate_once
 from silverline.operators.quality import Rule, judge, rejected_rows, tag_rejects, valid_rows
 from silverline.sources import landing
@@ -47,18 +48,9 @@ QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 
 def parse_lines(raw: DataFrame, column: str = "line") -> DataFrame:
-    """Add ``ts_text``, ``level``, ``service`` (NULL when absent) and ``n_fields``; split once."""
-    parts = evaluate_once(raw, {"_parts": split_fields(F.col(column), ",")})
-    return evaluate_once(
-        parts,
-        {
-            "ts_text": F.get(F.col("_parts"), 0),
-            "level": F.get(F.col("_parts"), 1),
-            "service": F.get(F.col("_parts"), 2),
-            "n_fields": F.size(F.col("_parts")).cast("int"),
-            "v_ts": parse_timestamp(F.get(F.col("_parts"), 0)),
-        },
-    ).drop("_parts")
+    """Add ``ts_text``, ``level``, ``service`` (NULL when absent), ``n_fields`` and the typed ``v_ts``."""
+    fields = parse_delimited(raw, column, ["ts_text", "level", "service"], ",")
+    return evaluate_once(fields, {"v_ts": parse_timestamp(F.col("ts_text"))})
 
 
 def log_rules() -> list[Rule]:

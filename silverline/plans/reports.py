@@ -188,8 +188,10 @@ def quarantine_sample(spark: SparkSession, source_dir: str, batch_id: str = "b0"
     return sample_quarantine(q, 20)
 
 
-def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
-    return df.orderBy(*[F.asc_nulls_last(c) for c in order_by]).limit(n)
+def preview(df: DataFrame, order_by: list[str] | None = None, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a total order: ``order_by`` columns, by default every column, NULLs last."""
+    cols = order_by if order_by else df.columns
+    return df.orderBy(*[F.asc_nulls_last(c) for c in cols]).limit(n)
 
 
 def clients_preview(spark: SparkSession, source_dir: str) -> DataFrame:

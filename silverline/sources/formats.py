@@ -51,9 +51,12 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON Lines files with a declared schema."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read JSON Lines files with a declared schema, or an inferred one if none is given."""
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def write_lines(df: DataFrame, path: str, column: str) -> None:
