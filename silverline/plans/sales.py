@@ -94,9 +94,9 @@ def judge_sales(raw: DataFrame) -> DataFrame:
     return judge(read_values(raw), sales_rules())
 
 
-def silver_from_judged(judged: DataFrame) -> DataFrame:
-    """Typed Silver rows of the valid judged sales."""
-    return valid_rows(judged).select(
+def silver_columns() -> list:
+    """The Silver sales columns, as expressions over a judged frame."""
+    return [
         F.col("v_transaction_id").alias("transaction_id"),
         F.col("v_sale_ts").cast("date").alias("sale_date"),
         F.col("v_client_id").alias("client_id"),
@@ -104,7 +104,12 @@ def silver_from_judged(judged: DataFrame) -> DataFrame:
         F.col("v_price").alias("price"),
         F.col("v_quantity").alias("quantity"),
         (F.col("v_price") * F.col("v_quantity")).cast("decimal(23,2)").alias("total"),
-    )
+    ]
+
+
+def silver_from_judged(judged: DataFrame) -> DataFrame:
+    """Typed Silver rows of the valid judged sales."""
+    return valid_rows(judged).select(*silver_columns())
 
 
 def quarantine_from_judged(judged: DataFrame, batch_id: str) -> DataFrame:

@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from silverline.operators.quality import FAILED_RULES
 from silverline.functions.times import utc_wall_clock
+from silverline.operators.quality import valid_rows
 from silverline.operators.upsert import KeyedTable
 from silverline.plans import clients as clients_plan
 from silverline.plans import sales as sales_plan
@@ -17,9 +17,6 @@ from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
 from silverline.sources.zones import QUARANTINE, SILVER, Zones
 
-COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
-
-
 def parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all clients to a zone table, then only the Premium ones; read the table back."""
     zones = Zones(spark, fresh_folder(spark, "overwrite"))
@@ -111,20 +108,7 @@ def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_
             .partitionBy("landed_day")
             .parquet(f"{path}/quarantine")
         )
-        versions = (
-            run.where(F.size(FAILED_RULES) == 0)
-            .select(
-                F.col("v_transaction_id").alias("transaction_id"),
-                F.col("v_sale_ts").cast("date").alias("sale_date"),
-                F.col("v_client_id").alias("client_id"),
-                "product",
-                F.col("v_price").alias("price"),
-                F.col("v_quantity").alias("quantity"),
-                (F.col("v_price") * F.col("v_quantity")).cast("decimal(23,2)").alias("total"),
-                "landed_at",
-                "src_file",
-            )
-        )
+        versions = valid_rows(run).select(*sales_plan.silver_columns(), "landed_at", "src_file")
         table.merge(versions, f"{seq:05d}", seq)
     return table.current().select(*UPSERT_SCHEMA.fieldNames())
 

@@ -38,12 +38,7 @@ def _epoch_sink(path: str):
 def _valid_sales_stream(spark, landing_path, max_files):
     raw = landed_stream(spark, landing_path, sales_plan.RAW_SCHEMA, max_files)
     judged = sales_plan.judge_sales(raw)
-    return valid_rows(judged).select(
-        F.col("v_sale_ts").cast("date").alias("sale_date"),
-        F.col("v_client_id").alias("client_id"),
-        (F.col("v_price") * F.col("v_quantity")).cast("decimal(23,2)").alias("total"),
-        "landed_at",
-    )
+    return valid_rows(judged).select(*sales_plan.silver_columns(), "landed_at")
 
 
 def _valid_logs_stream(spark, landing_path, max_files):
