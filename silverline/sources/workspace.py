@@ -3,8 +3,9 @@
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``
 (or set with ``SparkContext.setCheckpointDir``); every run takes a fresh,
 uniquely named folder under it, so concurrent or repeated runs never touch
-each other's files.  A session without a checkpoint folder (a local test
-session) gets a private temporary one.
+each other's files.  A local session without a checkpoint folder (a test
+session) gets a private temporary one; on a cluster a missing setting is an
+error, because a machine-local folder is not visible to other executors.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only if unset."""
+    """The session's shared checkpoint folder; a local session without one gets a temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="silverline-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
