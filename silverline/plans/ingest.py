@@ -60,7 +60,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--upper-bound", type=int)
     p.add_argument("--num-partitions", type=int)
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName("silverline-clients-snapshot").getOrCreate()
+    from silverline.session import build_session
+
+    spark = build_session("silverline-clients-snapshot")
     try:
         options = {k: v for k, v in {"user": a.user, "password": a.password, "driver": a.driver}.items() if v}
         part = {}

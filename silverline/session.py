@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    # No web UI by default; pass {"spark.ui.enabled": "true"} in ``conf`` to get one.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
