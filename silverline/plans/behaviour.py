@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions.numeric import percent
+from silverline.functions.times import truncate_hour
 from silverline.operators.ranking import top_n
 from silverline.operators.sessions import sessions
 from silverline.plans import events as events_plan
@@ -17,7 +18,7 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "event").agg(
+    return events.groupBy(truncate_hour(F.col("ts")).alias("hour"), "event").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
     )
 
@@ -105,7 +106,7 @@ def top_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def error_rate(logs: DataFrame) -> DataFrame:
-    agg = logs.groupBy("service", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
+    agg = logs.groupBy("service", truncate_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_logs"), F.count_if(F.col("level") == "ERROR").alias("n_errors")
     )
     return agg.withColumn("error_pct", percent(F.col("n_errors"), F.col("n_logs"), 2))

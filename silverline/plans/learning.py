@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.functions.times import truncate_hour
 from silverline.operators.baskets import frequent_pairs
 from silverline.operators.ranking import top_n_per_group
 from silverline.plans import events as events_plan
@@ -323,7 +324,7 @@ def log_anomalies(logs: DataFrame, threshold: float = 3.5) -> DataFrame:
     per-service aggregate); an hour is flagged when its robust z-score
     ``0.6745 |x - median| / MAD`` exceeds ``threshold`` for either figure.
     """
-    hourly = logs.groupBy("service", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
+    hourly = logs.groupBy("service", truncate_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_logs"), F.count_if(F.col("level") == "ERROR").alias("n_errors")
     )
     hourly = hourly.withColumn("error_share", F.col("n_errors") / F.col("n_logs")).withColumn(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions.numeric import percent
-from silverline.functions.times import utc_wall_clock
+from silverline.functions.times import epoch_micros, instant_micros, utc_wall_clock
 from silverline.operators.profile import column_profile as profile_columns
 from silverline.operators.quality import FAILED_RULES
 from silverline.plans import clients as clients_plan
@@ -47,7 +47,7 @@ def reject_rate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lateness(business_time: Column, landed_at: Column) -> Column:
     """Hours from a zone-less business time (read as UTC) to the landing instant."""
-    micros = F.timestamp_diff("MICROSECOND", business_time, utc_wall_clock(landed_at))
+    micros = instant_micros(landed_at) - epoch_micros(business_time)
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 

@@ -4,7 +4,8 @@ Every random choice is a hash draw of ``(seed, field, row id)``, so the output
 depends only on ``n`` and ``seed``, never on partitioning, and any size can be
 generated in parallel with ``spark.range``.  Faults are injected with one draw
 per row against cumulative thresholds, so a row carries at most one fault.
-Times are zone-less and formatted by casting, never through a session zone.
+Times are zone-less, computed from epoch microseconds and formatted by casting,
+never through a session zone.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.functions.times import MINUTE_US, epoch_micros, from_epoch_micros
 from silverline.plans.events import KNOWN_EVENTS
 
 # Products sold by the shop, with their unit price in euros.
@@ -51,7 +53,8 @@ def pick(seed: int, field: str, values: list) -> Column:
 def random_time(seed: int) -> Column:
     """A whole minute in the 31 days from ``START``."""
     minutes = draw_int(seed, "day", 0, DAYS - 1) * 1440 + draw_int(seed, "hour", 0, 23) * 60 + draw_int(seed, "minute", 0, 59)
-    return F.timestamp_add("MINUTE", minutes, F.lit(START).cast("timestamp_ntz"))
+    start = epoch_micros(F.lit(START).cast("timestamp_ntz"))
+    return from_epoch_micros(start + minutes.cast("bigint") * F.lit(MINUTE_US))
 
 
 def inject_faults(df: DataFrame, seed: int, faults: list[tuple[float, dict[str, Column]]]) -> DataFrame:
