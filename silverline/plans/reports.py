@@ -109,6 +109,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar month with the change from the month before, in month order."""
     return monthly_growth(sales_plan.load_valid_sales(spark, source_dir))
 
 
@@ -132,6 +133,7 @@ def rolling_revenue(sales: DataFrame, days: int = 7) -> DataFrame:
 
 
 def rolling_7day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with the trailing seven-calendar-day revenue and sales count, in day order."""
     return rolling_revenue(sales_plan.load_valid_sales(spark, source_dir), 7)
 
 
