@@ -47,3 +47,16 @@ def test_csv_round_trip_of_awkward_values(spark, tmp_path):
     fmt.write_csv(df, path)
     back = fmt.read_csv(spark, path, formats.SALE_TEXT_SCHEMA)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_json_lines_keep_explicit_nulls(spark, tmp_path):
+    import glob
+
+    from silverline.sources import formats as fmt
+
+    df = spark.createDataFrame([("1", None, "x", True)], formats.EVENT_FIELDS_SCHEMA)
+    path = str(tmp_path / "json")
+    fmt.write_json(df, path)
+    text = "".join(open(f).read() for f in glob.glob(path + "/*.json"))
+    assert '"event":null' in text
+    assert fmt.read_json(spark, path, formats.EVENT_FIELDS_SCHEMA).collect() == df.collect()
