@@ -58,7 +58,7 @@ QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
 
 
 def read_values(raw: DataFrame) -> DataFrame:
-    """Add the text fields ``user_id_text``, ``event``, ``ts_text`` and typed ``v_user_id``, ``v_ts``.
+    """Add ``is_object``, the text fields ``user_id_text``, ``event``, ``ts_text`` and typed ``v_user_id``, ``v_ts``.
 
     Each line is parsed once (see :func:`evaluate_once`); the readings are
     computed once as well, so the rules and outputs read plain columns.
@@ -80,7 +80,7 @@ def read_values(raw: DataFrame) -> DataFrame:
             "v_ts": parse_timestamp(ts_text),
         },
     )
-    return typed.drop("_is_object", "_f")
+    return typed.withColumnRenamed("_is_object", "is_object").drop("_f")
 
 
 def event_rules(known: list[str] | None = None) -> list[Rule]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from silverline.functions.json import is_json_object
 from silverline.plans import events as events_plan
 from silverline.sources import formats, landing
 from silverline.sources.workspace import fresh_folder
@@ -36,7 +35,7 @@ def event_fields(lines: DataFrame) -> DataFrame:
         F.col("user_id_text").alias("user_id"),
         "event",
         "ts_text",
-        is_json_object(F.col("line")).alias("is_object"),
+        "is_object",
     )
 
 
