@@ -24,3 +24,14 @@ def test_falls_back_when_hot_partners_are_too_many(spark):
     small = spark.createDataFrame([(1, i) for i in range(50)], "k int, w int")
     got = skew_aware_join(large, small, "k", "inner", min_share=0.5, max_broadcast_rows=10)
     assert got.count() == 5000
+
+
+def test_hot_rows_join_by_broadcast(spark):
+    # Made-up rows: key 1 holds 90% of the large side.
+    large = spark.createDataFrame([(1, i) for i in range(900)] + [(k, k) for k in range(2, 102)], "k int, v int")
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(1, 102)], "k int, name string")
+    joined = skew_aware_join(large, small, "k", "inner", min_share=0.05)
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Union" in plan
+    assert len(hot_keys(large, "k", 0.05)) <= 20
+    assert joined.count() == 1000
