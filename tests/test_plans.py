@@ -43,3 +43,23 @@ def test_country_join_sees_one_row_per_client(spark, sf_small):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join Inner")
     assert "Aggregate [client_id" in optimized[join_at:]
+
+
+def test_reports_have_no_cross_joins_or_python_udfs(spark, sf_small):
+    from silverline.plans import behaviour, customers, estimates, health, monitoring, profiling
+
+    jobs = [
+        reports.sales_kpis, reports.country_share, reports.sales_with_clients, reports.orphan_sales_by_client,
+        reports.revenue_by_segment, reports.monthly_revenue_growth, reports.rolling_7day_revenue,
+        reports.top_products_by_country, reports.price_variance_by_product, reports.latest_events,
+        behaviour.hourly_event_counts, behaviour.purchase_funnel_daily, behaviour.user_sessions,
+        behaviour.top_active_users, behaviour.log_error_rate_by_service_hour,
+        customers.client_rfm, customers.client_cohort_retention, customers.frequent_product_pairs,
+        estimates.approx_top_products, estimates.approx_sale_total_quantiles, health.data_health,
+        profiling.duplicate_counts, profiling.column_profile, profiling.late_arrivals, monitoring.hot_clients,
+    ]
+    for job in jobs:
+        df = job(spark, sf_small)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for bad in ("NestedLoop", "Cartesian", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (job.__name__, bad)
