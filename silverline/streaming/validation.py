@@ -116,3 +116,38 @@ def validate_landed(
     q = start_validation(spark, dataset, landing_path, out_root, checkpoint, max_files_per_trigger, True)
     q.awaitTermination()
     return validated_silver(spark, dataset, out_root)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: validate one dataset's landing folder continuously, or once with --available-now."""
+    import argparse
+    import sys
+
+    from silverline.session import build_session
+
+    p = argparse.ArgumentParser(description="Validate landing files of one dataset as they arrive.")
+    p.add_argument("--dataset", required=True, choices=sorted(DATASETS))
+    p.add_argument("--landing", required=True, help="folder where Parquet files of landed rows arrive")
+    p.add_argument("--out", required=True, help="zone root for the Silver and quarantine outputs")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+    a = p.parse_args(argv)
+    spark = build_session(f"silverline-validate-{a.dataset}")
+    try:
+        q = start_validation(
+            spark, a.dataset, a.landing, a.out, a.checkpoint, a.max_files_per_trigger, available_now=a.available_now
+        )
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+        return 0
+    except Exception as err:  # a failed stream stops with a non-zero status
+        print(f"validation stream failed: {type(err).__name__}: {err}", file=sys.stderr)
+        return 1
+    finally:
+        spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
