@@ -59,6 +59,7 @@ def utc_wall_clock(instant: Column) -> Column:
 
 
 def ntz_epoch() -> Column:
+    """1970-01-01 00:00 as a zone-less time."""
     return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
 
 

@@ -41,6 +41,7 @@ def judge(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def is_valid() -> Column:
+    """True for judged rows that failed no rule."""
     return F.size(F.col(FAILED_RULES)) == 0
 
 

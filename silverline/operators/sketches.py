@@ -21,6 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: str | Column, rsd: float = DISTINCT_RSD) -> Column:
+    """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
     return F.approx_count_distinct(c, rsd)
 
 

@@ -46,6 +46,7 @@ class KeyedTable:
         self.columns = schema.fieldNames()
 
     def committed(self) -> DataFrame:
+        """One row per committed run: its id and order."""
         try:
             return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/commits")
         except AnalysisException as err:
@@ -54,6 +55,7 @@ class KeyedTable:
             raise
 
     def last_committed_seq(self) -> int | None:
+        """Order number of the last committed run, or None before the first."""
         row = self.committed().agg(F.max("seq").alias("m")).collect()[0]
         return row["m"]
 

@@ -18,6 +18,7 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
+    """Events and distinct users per hour and event name."""
     return events.groupBy(truncate_hour(F.col("ts")).alias("hour"), "event").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
     )
@@ -50,6 +51,7 @@ def purchase_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each user's events, split at gaps longer than ``gap_seconds``."""
     return sessions(
         events,
         "user_id",
@@ -71,6 +73,7 @@ def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conversion(sessions_df: DataFrame) -> DataFrame:
+    """Per day of session start: sessions, converted sessions, their share and mean events."""
     per_day = sessions_df.groupBy(F.to_date("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sessions"),
         F.count_if(F.col("n_purchases") > 0).alias("n_converted"),
@@ -91,6 +94,7 @@ def session_conversion_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def most_active(events: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` users with most events, with purchases and active days."""
     per_user = events.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("event") == "purchase").alias("n_purchases"),
@@ -106,6 +110,7 @@ def top_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def error_rate(logs: DataFrame) -> DataFrame:
+    """Lines, errors and error share per service and hour."""
     agg = logs.groupBy("service", truncate_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_logs"), F.count_if(F.col("level") == "ERROR").alias("n_errors")
     )

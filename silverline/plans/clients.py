@@ -26,10 +26,12 @@ def silver_clients(raw: DataFrame) -> DataFrame:
 
 
 def load_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver clients computed from the landed snapshot, without writing anything."""
     return silver_clients(landing.read_clients(spark, source_dir))
 
 
 def clean_clients(raw: DataFrame, zones: Zones) -> dict:
+    """Write Silver clients; the counts of a dataset that has no rules."""
     n = zones.write(silver_clients(raw), SILVER, "clients")
     return {"n_input": n, "n_valid": n, "n_quarantined": 0}
 

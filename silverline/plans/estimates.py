@@ -13,6 +13,7 @@ from silverline.sources import landing
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
+    """Estimated distinct users per calendar day."""
     return events.groupBy(F.to_date("ts").alias("day")).agg(approx_distinct("user_id").alias("n_users_est"))
 
 
@@ -22,6 +23,7 @@ def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def distinct_clients_per_product(sales: DataFrame) -> DataFrame:
+    """Estimated distinct buying clients per product."""
     return sales.groupBy("product").agg(approx_distinct("client_id").alias("n_clients_est"))
 
 
@@ -31,6 +33,7 @@ def approx_distinct_clients_by_product(spark: SparkSession, source_dir: str) ->
 
 
 def total_quantiles(sales: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the line total."""
     q = approx_quantiles(sales, "total", [0.5, 0.9, 0.99])
     return q.select(
         F.col("q0").cast("decimal(23,2)").alias("p50"),
@@ -45,6 +48,7 @@ def approx_sale_total_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def top_products(sales: DataFrame) -> DataFrame:
+    """Products with at least 1% of sales rows (none below 0.5%)."""
     hh = heavy_hitters(sales, "product", include_share=0.01, exclude_share=0.005)
     return hh.select("product", F.col("n_est").alias("n_sales_est"))
 

@@ -84,6 +84,7 @@ def read_values(raw: DataFrame) -> DataFrame:
 
 
 def event_rules(known: list[str] | None = None) -> list[Rule]:
+    """The three event rules over the readings of :func:`read_values`."""
     names = KNOWN_EVENTS if known is None else known
     return [
         Rule("user_present", F.col("v_user_id").isNotNull()),
@@ -93,16 +94,19 @@ def event_rules(known: list[str] | None = None) -> list[Rule]:
 
 
 def judge_events(raw: DataFrame) -> DataFrame:
+    """Landed event lines with their readings and ``failed_rules``."""
     return judge(read_values(raw), event_rules())
 
 
 def silver_from_judged(judged: DataFrame) -> DataFrame:
+    """Typed Silver rows of the valid judged events."""
     return valid_rows(judged).select(
         F.col("v_user_id").alias("user_id"), F.col("event"), F.col("v_ts").alias("ts")
     )
 
 
 def quarantine_from_judged(judged: DataFrame, batch_id: str) -> DataFrame:
+    """Rejected lines with their fields as text, reason, failed rules and batch."""
     return (
         tag_rejects(rejected_rows(judged), REASON, batch_id)
         .withColumn("user_id", F.col("user_id_text"))
@@ -123,6 +127,7 @@ def valid_events_landed(raw: DataFrame) -> DataFrame:
 
 
 def load_valid_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver events computed from the landed lines in ``source_dir``."""
     return valid_events(landing.read_events(spark, source_dir))
 
 

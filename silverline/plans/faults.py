@@ -45,6 +45,7 @@ def corrupt(valid_raw: DataFrame) -> DataFrame:
 
 
 def fault_report(raw: DataFrame) -> DataFrame:
+    """Faults injected and caught per kind, for landed sales ``raw``."""
     judged = sales_plan.judge_sales(raw)
     valid_raw = judged.where(F.size(FAILED_RULES) == 0)
     copies = sales_plan.judge_sales(corrupt(valid_raw))

@@ -32,10 +32,12 @@ LOG_LEVEL_COUNTS_SCHEMA = StructType([StructField("level", StringType()), Struct
 
 
 def money_sum(c: str = "total"):
+    """Sum of a money column as DECIMAL(38,2)."""
     return F.sum(c).cast("decimal(38,2)")
 
 
 def revenue_per_product(sales: DataFrame) -> DataFrame:
+    """Revenue per product text as stored."""
     return sales.groupBy("product").agg(money_sum().alias("revenue"))
 
 
@@ -52,6 +54,7 @@ def revenue_per_country(sales: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def sales_per_day(sales: DataFrame) -> DataFrame:
+    """Revenue and sales rows per sale day, in day order."""
     return (
         sales.groupBy(F.col("sale_date").alias("day"))
         .agg(money_sum().alias("revenue"), F.count(F.lit(1)).alias("n_sales"))
@@ -60,6 +63,7 @@ def sales_per_day(sales: DataFrame) -> DataFrame:
 
 
 def logs_per_level(logs: DataFrame) -> DataFrame:
+    """Log lines per level text as stored."""
     return logs.groupBy("level").agg(F.count(F.lit(1)).alias("n_logs"))
 
 

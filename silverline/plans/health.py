@@ -54,6 +54,7 @@ def health(zones: Zones, batch_id: str) -> DataFrame:
 
 
 def reasons(zones: Zones, batch_id: str) -> DataFrame:
+    """The batch's quarantined rows per dataset and reason, most frequent first."""
     q = batch_quarantine(zones, batch_id)
     return (
         q.groupBy("dataset", "quarantine_reason")
@@ -63,6 +64,7 @@ def reasons(zones: Zones, batch_id: str) -> DataFrame:
 
 
 def rules(zones: Zones, batch_id: str) -> DataFrame:
+    """The batch's quarantined rows per dataset and failed rule, most frequent first."""
     q = batch_quarantine(zones, batch_id)
     return (
         q.select("dataset", F.explode("failed_rules").alias("rule"))

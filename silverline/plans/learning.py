@@ -84,6 +84,7 @@ def rfm_features(sales: DataFrame) -> DataFrame:
 
 
 def kmeans_segments(sales: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
+    """Clients clustered by k-means on scaled, log-transformed RFM figures."""
     feats = materialize(rfm_features(sales), "rfm-features")
     stages = [
         VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"], outputCol="raw"),
@@ -229,6 +230,7 @@ def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_daily(sales: DataFrame, horizon: int = 30) -> DataFrame:
+    """Linear trend plus weekday effects fitted to daily revenue, projected ``horizon`` days ahead."""
     daily = materialize(
         sales.groupBy(F.col("sale_date").alias("day")).agg(F.sum("total").cast("double").alias("revenue")), "daily-revenue"
     )

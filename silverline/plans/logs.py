@@ -54,6 +54,7 @@ def parse_lines(raw: DataFrame, column: str = "line") -> DataFrame:
 
 
 def log_rules() -> list[Rule]:
+    """The two log rules over the fields of :func:`parse_lines`."""
     return [
         Rule("field_count", F.col("n_fields") == 3),
         Rule("ts_valid", F.col("v_ts").isNotNull()),
@@ -61,14 +62,17 @@ def log_rules() -> list[Rule]:
 
 
 def judge_logs(raw: DataFrame) -> DataFrame:
+    """Landed log lines with their fields and ``failed_rules``."""
     return judge(parse_lines(raw), log_rules())
 
 
 def silver_from_judged(judged: DataFrame) -> DataFrame:
+    """Typed Silver rows of the valid judged log lines."""
     return valid_rows(judged).select(F.col("v_ts").alias("ts"), "level", "service")
 
 
 def quarantine_from_judged(judged: DataFrame, batch_id: str) -> DataFrame:
+    """Rejected lines with their first three fields, reason, failed rules and batch."""
     return tag_rejects(rejected_rows(judged), REASON, batch_id).select(*QUARANTINE_COLUMNS)
 
 
@@ -78,6 +82,7 @@ def valid_logs(raw: DataFrame) -> DataFrame:
 
 
 def load_valid_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver logs computed from the landed lines in ``source_dir``."""
     return valid_logs(landing.read_logs(spark, source_dir))
 
 

@@ -31,6 +31,7 @@ def hot_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reject_rate_per_day(judged: dict[str, DataFrame]) -> DataFrame:
+    """Rows, rejects and reject percentage per dataset and UTC landing day."""
     out = None
     for dataset, df in judged.items():
         per_day = df.groupBy(F.to_date(utc_wall_clock(F.col("landed_at"))).alias("landed_day")).agg(

@@ -22,6 +22,7 @@ from silverline.sources import landing
 
 
 def judged_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The three landed datasets with their readings and ``failed_rules``."""
     return {
         "sales": sales_plan.judge_sales(landing.read_sales(spark, source_dir)),
         "events": events_plan.judge_events(landing.read_events(spark, source_dir)),
@@ -30,6 +31,7 @@ def judged_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 
 
 def reject_rate_per_file(judged: dict[str, DataFrame]) -> DataFrame:
+    """Rows, rejects and reject percentage per dataset and source file."""
     out = None
     for dataset, df in judged.items():
         per_file = df.groupBy("src_file").agg(
@@ -52,6 +54,7 @@ def lateness(business_time: Column, landed_at: Column) -> Column:
 
 
 def late_rows(spark: SparkSession, source_dir: str, late_hours: float = 48.0) -> DataFrame:
+    """Valid rows, late rows and largest lag per dataset and UTC landing day."""
     judged = judged_sources(spark, source_dir)
     times = {
         "sales": F.col("v_sale_ts").cast("date").cast("timestamp_ntz"),
@@ -145,6 +148,7 @@ def normal_form(c: Column) -> Column:
 
 
 def spelling_variants(clients: DataFrame, column: str = "country") -> DataFrame:
+    """Normal forms of ``column`` stored under more than one spelling."""
     named = clients.where(F.col(column).isNotNull())
     grouped = named.groupBy(normal_form(F.col(column)).alias("norm_" + column)).agg(
         F.array_sort(F.collect_set(column)).alias("spellings"), F.count(F.lit(1)).alias("n_clients")

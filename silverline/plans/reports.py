@@ -75,6 +75,7 @@ def sales_with_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_sales(sales: DataFrame, clients: DataFrame) -> DataFrame:
+    """Sales rows and revenue per client id missing from ``clients``."""
     per_client = gold.revenue_per_client(sales)
     return per_client.join(clients.select("client_id"), "client_id", "left_anti").select("client_id", "n_sales", "revenue")
 
@@ -85,6 +86,7 @@ def orphan_sales_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_per_segment(sales: DataFrame, clients: DataFrame) -> DataFrame:
+    """Sales rows and revenue per client segment as stored."""
     per_client = gold.revenue_per_client(sales)
     joined = per_client.join(clients.select("client_id", "segment"), "client_id", "inner")
     return joined.groupBy("segment").agg(F.sum("n_sales").cast("bigint").alias("n_sales"), money_sum("revenue").alias("revenue"))
@@ -138,6 +140,7 @@ def rolling_7day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products_per_country(sales: DataFrame, clients: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products with most revenue per client country."""
     per_client_product = sales.groupBy("client_id", "product").agg(money_sum().alias("revenue"))
     joined = per_client_product.join(clients.select("client_id", "country"), "client_id", "inner")
     per_country = joined.groupBy("country", "product").agg(money_sum("revenue").alias("revenue"))
@@ -151,6 +154,7 @@ def top_products_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_variance(sales: DataFrame) -> DataFrame:
+    """Per product: rows, distinct prices, price range and spread percentage."""
     agg = sales.groupBy("product").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.count_distinct("price").alias("n_prices"),

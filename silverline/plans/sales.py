@@ -123,6 +123,7 @@ def valid_sales(raw: DataFrame) -> DataFrame:
 
 
 def load_valid_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales computed from the landed rows in ``source_dir``."""
     return valid_sales(landing.read_sales(spark, source_dir))
 
 

@@ -66,11 +66,13 @@ UPSERT_VERSION_ORDER = ["landed_at", "src_file", "total", "quantity", "product",
 
 
 def sales_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed Silver sales table at ``path``, latest version per transaction id."""
     schema = StructType(list(UPSERT_SCHEMA.fields) + [StructField("src_file", StringType())])
     return KeyedTable(spark, path, "transaction_id", UPSERT_VERSION_ORDER, schema)
 
 
 def landing_day(c: str = "landed_at"):
+    """The UTC calendar day of a landing instant."""
     return F.to_date(utc_wall_clock(F.col(c)))
 
 
@@ -131,6 +133,7 @@ def write_by_month(sales: DataFrame, path: str, months: list[str] | None = None)
 
 
 def write_counted_dynamic(df: DataFrame, path: str) -> int:
+    """Write by month, replacing only the months present; return the rows written."""
     from pyspark.sql import Observation
 
     obs = Observation()
@@ -145,10 +148,12 @@ def write_counted_dynamic(df: DataFrame, path: str) -> int:
 
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Read the month-partitioned sales table with its ``month`` column."""
     return spark.read.schema(MONTH_LAYOUT_SCHEMA).parquet(path)
 
 
 def monthly_totals(table: DataFrame) -> DataFrame:
+    """Rows and revenue per sale month."""
     return table.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total").cast("decimal(38,2)").alias("revenue"))
 
 

@@ -47,6 +47,7 @@ def draw_int(seed: int, field: str, low: int, high: int) -> Column:
 
 
 def pick(seed: int, field: str, values: list) -> Column:
+    """One of ``values``, drawn uniformly for the current row."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), draw_int(seed, field, 1, len(values)))
 
 

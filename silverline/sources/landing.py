@@ -18,6 +18,7 @@ SALE_FIELDS = ["transaction_id", "sale_date", "client_id", "product", "price", "
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of landed table ``name`` in ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,16 +28,20 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed sales rows."""
     return read_landed(spark, source_dir, SALES)
 
 
 def read_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed event lines."""
     return read_landed(spark, source_dir, EVENTS)
 
 
 def read_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed log lines."""
     return read_landed(spark, source_dir, LOGS)
 
 
 def read_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clients snapshot."""
     return read_landed(spark, source_dir, CLIENTS)

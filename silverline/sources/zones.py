@@ -32,6 +32,7 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def is_missing_path(err: AnalysisException) -> bool:
+    """True when ``err`` reports a path that does not exist."""
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     return (cond() if cond else None) == "PATH_NOT_FOUND"
 
@@ -44,6 +45,7 @@ class Zones:
         self.root = root.rstrip("/")
 
     def path(self, zone: str, name: str) -> str:
+        """Folder of table ``name`` in ``zone``."""
         return f"{self.root}/{zone}/{name}"
 
     def write(self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None) -> int:
@@ -56,6 +58,7 @@ class Zones:
         return write_counted(df.drop("batch_id"), target)
 
     def read(self, zone: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read table ``zone/name``, with a declared schema when given."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -75,6 +78,7 @@ class Zones:
         return self.read_or_empty(zone, name, schema)
 
     def read_batch(self, zone: str, name: str, schema: StructType, batch_id: str) -> DataFrame:
+        """The rows of one batch of a batch-keyed table."""
         return self.read_batches(zone, name, schema).where(F.col("batch_id") == batch_id)
 
 

@@ -96,6 +96,7 @@ def start_daily_revenue_on_time(
 
 
 def read_daily_revenue_on_time(spark: SparkSession, out_path: str) -> DataFrame:
+    """Per sale day: on-time and late rows and revenue written so far."""
     records = read_epochs(spark, out_path, DAILY_OUT)
     on_time = latest_epoch_rows(records.where(F.col("kind") != "late"), ["day"]).select(
         "day", F.col("n").alias("n_on_time"), F.col("cents").alias("c_on_time")
@@ -155,6 +156,7 @@ def start_hourly_log_levels(
 
 
 def read_hourly_log_levels(spark: SparkSession, out_path: str) -> DataFrame:
+    """Log lines per hourly window and level written so far."""
     latest = latest_epoch_rows(read_epochs(spark, out_path, WINDOW_OUT), ["window_start_us", "group"])
     return latest.select(
         from_epoch_micros(F.col("window_start_us")).alias("window_start"),
@@ -186,6 +188,7 @@ def start_service_error_rate(
 
 
 def read_service_error_rate(spark: SparkSession, out_path: str) -> DataFrame:
+    """Lines and errors per sliding window and service written so far."""
     latest = latest_epoch_rows(read_epochs(spark, out_path, WINDOW_OUT), ["window_start_us", "group"])
     return latest.select(
         from_epoch_micros(F.col("window_start_us")).alias("window_start"),
@@ -224,6 +227,7 @@ def start_user_sessions(
 
 
 def read_user_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    """Final sessions plus the latest open sessions of each user."""
     records = read_epochs(spark, out_path, SESSION_OUT)
     last = records.groupBy("user_id").agg(F.max("epoch").alias("_last"))
     current = records.join(last, "user_id").where(
@@ -262,6 +266,7 @@ def start_event_dedup(
 
 
 def read_event_dedup(spark: SparkSession, out_path: str) -> DataFrame:
+    """Event lines kept by the dedup stream so far."""
     return read_epochs(spark, out_path, DEDUP_OUT).select(
         "line", "user_id", "event", from_epoch_micros(F.col("ts_us")).alias("ts")
     )
@@ -284,6 +289,7 @@ def start_country_revenue(
 
 
 def read_country_revenue(spark: SparkSession, out_path: str) -> DataFrame:
+    """Revenue per client country from the latest micro-batch."""
     records = read_epochs(spark, out_path, COUNTRY_OUT)
     last = records.agg(F.max("epoch")).scalar()
     return records.where(F.col("epoch") == last).select("country", "revenue")

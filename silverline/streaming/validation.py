@@ -67,6 +67,7 @@ DATASETS = {
 
 
 def micro_batch_id(epoch_id: int) -> str:
+    """The quarantine batch id of a micro-batch."""
     return f"mb-{epoch_id:08d}"
 
 
