@@ -11,12 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import contamination, exact, language, packing, quality, similarity
+from silverline.llm import contamination, exact, language, packing, passages, privacy, quality, sharding, similarity, urls
 from silverline.llm.texts import held_out, table
 
 #: The rank file of the vocabulary that documents are packed with, in the folder named by TOKENIZER_DIR.
 RANKS = "byte_bpe_50k.tiktoken"
 
+#: Hosts and path prefixes of URLs to accept and to reject.
+ALLOWED = ["com/", "www.example.com/en/"]
+BLOCKED = ["example.com/en/", "net/es/", "net/fr/"]
+
 
 def _joined(ids: Column) -> Column:
     """SHA-256 of ids, sorted as strings and joined by commas."""
@@ -58,3 +62,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     found = documents.select("doc_id", language.predicted_language(documents, language.fit(documents)).alias("found"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document has too."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, none above 128 MiB of text."""
+    return sharding.assign_shards(table(spark, folder, "documents"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to accept the URL of each page, and the rule that says so."""
+    found = urls.judge_urls(table(spark, folder, "pages").select("page_id", "url"), ALLOWED, BLOCKED)
+    return found.select("row.page_id", "judged.*")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document, and a digest of the base spans."""
+    found = privacy.find_personal_data(table(spark, folder, "documents"))
+    counts = [privacy.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(privacy.as_text(F.col("base")), 256).alias("base_sha256"), privacy.as_text(F.col("spans")).alias("spans"))
