@@ -58,7 +58,8 @@ class ContextTrees:
         bits = self.bits[row * size + x[3:]]
         ends = np.cumsum([len(text) + len(LEAD) for text in texts])
         places = np.stack((ends - [len(text) + len(LEAD) for text in texts], ends - len(LEAD)), 1).ravel()
-        return np.add.reduceat(np.concatenate((bits, np.zeros((1, bits.shape[1]), bits.dtype))), places, axis=0, dtype=np.float64)[::2]
+        sums = np.add.reduceat(np.concatenate((bits, np.zeros((1, bits.shape[1]), bits.dtype))), places, axis=0, dtype=np.float64)[::2]
+        return sums * (places[1::2] > places[::2])[:, None]
 
 
 def build(grams: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> ContextTrees:

@@ -16,6 +16,7 @@ task returns a spanning forest of its links.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ from silverline.sources.workspace import materialize
 
 #: Keys that a task gathers before it sends them on.
 GATHERED = 1 << 21
+#: Expected equal blocks of two similar sets that make it certain enough (e^-21, about 1 in 10^9) that there is one.
+EQUAL = 21
 #: N-grams of the largest block of a group that one task compares.
 BLOCK = 150_000
 
@@ -79,11 +82,15 @@ class Keys:
         """The largest small set: its subsets cost at most two keys an n-gram."""
         return next(size - 1 for size in itertools.count(1) if self.subsets(size) > 2 * size + 2)
 
-    def classes(self) -> Iterator[tuple[int, int, int, int]]:
-        """Size classes of large sets: least and largest size, blocks, and how many blocks may be empty."""
+    def classes(self) -> Iterator[tuple[int, int, int, int, int]]:
+        """Size classes of large sets: least and largest size, blocks, fullness, and how many blocks may be empty.
+
+        Blocks with less than ``fullness`` n-grams give no key: few n-grams
+        are easily shared by texts with a passage in common.
+        """
         low = max(1, self.percent * (self.boundary + 1) // 100)
         while True:
-            high = max(low * 3 // 2, low)
+            high = low * 3 // 2
             differences = high * (100 - self.percent) // self.percent
             blocks = differences + 1
             while True:  # until sets of the least size fill more blocks than may differ, but for rare ones
@@ -92,9 +99,17 @@ class Keys:
                 if blocks * (1 - none) - 3.5 * spread > differences:
                     break
                 blocks += 1
-            yield low, high, blocks, blocks - differences - 1
+            tried = sorted({max(8, blocks * i // 16) for i in range(3, 17)})
+            fuller = [(fullness, few) for fullness in range(8, 1, -1) for few in tried if min(self._equal(low, few, fullness), self._equal(high, few, fullness)) >= EQUAL]
+            yield (low, high, fuller[0][1], fuller[0][0], 0) if fuller else (low, high, blocks, 1, blocks - differences - 1)
             low = high + 1
 
+    def _equal(self, size: int, blocks: int, fullness: int) -> float:
+        """How many blocks of that fullness two sets, just similar enough, are expected to have in common."""
+        common = 2 * self.percent / (100 + self.percent) * size / blocks
+        untouched = math.exp(-size * (100 - self.percent) / self.percent / blocks)
+        return blocks * untouched * (1 - sum(math.exp(-common) * common**i / math.factorial(i) for i in range(fullness)))
+
     def of_small(self, grams: np.ndarray) -> np.ndarray:
         """A key for each subset that is large enough."""
         size = len(grams)
@@ -104,23 +119,26 @@ class Keys:
             dropped.append(np.array([sum(x) & 0xFFFFFFFFFFFFFFFF for x in itertools.combinations(grams.tolist(), i)], np.uint64))
         return _mix(total - np.concatenate(dropped))
 
-    def of_large(self, grams: np.ndarray, blocks: int, spare: int) -> np.ndarray:
-        """A key for the content of each block of n-grams that is not empty.
+    def of_large(self, grams: np.ndarray, blocks: int, fullness: int, spare: int) -> np.ndarray:
+        """A key for the content of each block with at least ``fullness`` n-grams.
 
-        Similar sets have more than ``spare`` equal blocks.  Where all of them
-        may be empty, each choice of ``spare`` + 1 empty blocks is a key too.
+        Where that is one, similar sets have more than ``spare`` equal blocks;
+        in case all of them are empty, each choice of ``spare`` + 1 empty
+        blocks is a key too.
         """
         block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         seed = _mix(np.uint64(blocks << 32) + block[starts])
         keys = _mix(np.add.reduceat(grams, starts) ^ seed)
+        if fullness > 1:
+            return keys[np.diff(np.append(starts, len(grams))) >= fullness]
         if blocks - len(starts) > spare:
             empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block[starts])
             chosen = [sum((_mix(empty + np.uint64(blocks << 20))[list(x)]).tolist()) & 0xFFFFFFFFFFFFFFFF for x in itertools.combinations(range(len(empty)), spare + 1)]
             keys = np.concatenate((keys, np.array(chosen, np.uint64)))
         return keys
 
-    def of(self, sets: list[np.ndarray], sizes: list[tuple[int, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, sets: list[np.ndarray], sizes: list[tuple[int, int, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """All keys of the sets, and the number of the set of each key."""
         found, small = [], self.boundary
         lows = np.array([size[0] for size in sizes])
@@ -136,7 +154,8 @@ class Keys:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         return np.concatenate([keys for _, keys in found]), np.repeat([i for i, _ in found], [len(keys) for _, keys in found])
 
-    def size_classes(self, largest: int) -> list[tuple[int, int, int, int]]:
+    @functools.cache
+    def size_classes(self, largest: int) -> list[tuple[int, int, int, int, int]]:
         """The classes of large sets with up to ``largest`` n-grams."""
         return list(itertools.takewhile(lambda size: size[0] <= largest, self.classes()))
 
@@ -203,7 +222,7 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
         hashes, waiting, count = WordHashes(), [], 0
         for part in slices(batches):
             sets = shingle_sets(part.column("text").to_pylist(), words, hashes)
-            found, owners = keys.of(sets, keys.size_classes(max(map(len, sets), default=0)))
+            found, owners = keys.of(sets, keys.size_classes(1 << max(map(len, sets), default=0).bit_length()))
             waiting.append((found, part.column("doc_id").to_numpy(zero_copy_only=False)[owners]))
             count += len(found)
             if count >= GATHERED:
