@@ -164,11 +164,11 @@ def test_languages_are_told_apart(spark):
 
 def test_personal_data_equal_plain_patterns(spark):
     # Made-up addresses and numbers.
-    texts = ["Mail a.b@c.example.com_x@y.org, ü 10.0.0.1 and 1.2.3.4.5, 300.1.1.1", "+1 (555) 010-9999 4111 1111 1111 1111, 4111111111111112", "1" * 5000, "a@b", "1.2.3.4"]
+    texts = ["Mail a.b@c.example.com_x@y.org, ü 10.0.0.1 and 1.2.3.4.5, 300.1.1.1", "+1 (555) 010-9999, 4111 1111 1111 1111, 4111111111111112, +1 555 4111 1111 1111 1111 1111", "1" * 5000, "a@b", "1.2.3.4"]
     found = privacy.find_personal_data(frame(spark, [*enumerate(texts, 10), *ODD]))
     spans = {row.doc_id: row.x for row in found.select("doc_id", privacy.as_text(F.col("base")).alias("x")).collect()}
     assert spans[10] == "email:5:22,email:22:30,ip:34:42,ip:47:54"
-    assert spans[11] == "phone:0:17,card:18:37" or spans[11].startswith("phone:0:")
+    assert spans[11] == "phone:0:17,card:19:38"
     assert spans[12] == spans[13] == spans[1] == "" and spans[14] == "ip:0:7"
 
 
