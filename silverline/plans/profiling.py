@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.functions.json import is_json_object
 from silverline.functions.numeric import percent
 from silverline.functions.times import epoch_micros, instant_micros, utc_wall_clock
 from silverline.operators.profile import column_profile as profile_columns
@@ -117,7 +118,7 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def field_inventory(lines: DataFrame) -> DataFrame:
     """Top-level keys of JSON-object lines and the kinds of their values."""
-    v = lines.select(F.try_parse_json("line").alias("v"))
+    v = lines.where(is_json_object(F.col("line"))).select(F.try_parse_json("line").alias("v"))
     objects = v.where(F.schema_of_variant("v").startswith("OBJECT"))
     fields = objects.select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
     kind = F.schema_of_variant("value")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -15,7 +16,8 @@ from silverline.plans import clients as clients_plan
 from silverline.plans import sales as sales_plan
 from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
-from silverline.sources.zones import QUARANTINE, SILVER, Zones
+from silverline.sources.zones import QUARANTINE, SILVER, Zones, is_missing_path
+
 
 def parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all clients to a zone table, then only the Premium ones; read the table back."""
@@ -76,33 +78,40 @@ def landing_day(c: str = "landed_at"):
     return F.to_date(utc_wall_clock(F.col(c)))
 
 
-def utc_midnight(day: dt.date):
-    """The instant 00:00 UTC of ``day`` as a TIMESTAMP literal (pushable to Parquet statistics)."""
-    seconds = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
-    return F.timestamp_seconds(F.lit(seconds))
+def merged_days(spark: SparkSession, path: str) -> dict[dt.date, int]:
+    """Landing days that committed runs have merged, with the number of rows each had then."""
+    runs = sales_table(spark, path).committed().select(F.col("run_id").alias("run"))
+    try:
+        days = spark.read.schema("day date, n_rows long, run string").parquet(f"{path}/days")
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return {}
+        raise
+    return {row.day: row.n_rows for row in days.join(runs, "run").groupBy("day").agg(F.max("n_rows").alias("n_rows")).collect()}
 
 
 def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_run: int = 183) -> DataFrame:
     """Merge landed sales into the keyed Silver table at ``path``, landing days in order.
 
-    Days are grouped into runs of ``days_per_run`` consecutive landing days,
-    each selected by a range on ``landed_at`` that Parquet statistics can prune;
-    runs already committed are skipped, so a restart resumes after the last
-    committed run.  Each run first writes its invalid rows to a quarantine
-    partitioned by landing day (replacing those days), then its delta.
+    Every landing day that no committed run has merged is taken, and so is a
+    merged day that has more rows now; merging a day again is harmless,
+    because the latest version of each key wins.  Up to ``days_per_run`` days
+    make a run.  Each run first writes its invalid rows to a quarantine
+    partitioned by landing day (replacing those days), then its delta, then
+    which days it holds; a run that stopped before its commit is redone.
     Returns the current table.
     """
     table = sales_table(spark, path)
-    days = [r[0] for r in raw.select(landing_day().alias("d")).distinct().orderBy("d").collect()]
-    done = table.last_committed_seq()
-    for seq, start in enumerate(range(0, len(days), days_per_run)):
-        if done is not None and seq <= done:
-            continue
+    done = merged_days(spark, path)
+    landed = {row.day: row["count"] for row in raw.groupBy(landing_day().alias("day")).count().collect()}
+    days = sorted(day for day, n_rows in landed.items() if day and n_rows > done.get(day, 0))
+    last = table.last_committed_seq()
+    for seq, start in enumerate(range(0, len(days), days_per_run), 0 if last is None else last + 1):
         run_days = days[start : start + days_per_run]
-        low = utc_midnight(run_days[0])
-        high = utc_midnight(run_days[-1] + dt.timedelta(days=1))
-        in_run = (F.col("landed_at") >= low) & (F.col("landed_at") < high)
-        run = sales_plan.judge_sales(raw.where(in_run))
+        # The range reaches the Parquet statistics; the list leaves out days within it that are merged already.
+        low, high = (dt.datetime.combine(day, dt.time(), dt.timezone.utc).timestamp() for day in (run_days[0], run_days[-1] + dt.timedelta(days=1)))
+        in_run = (F.col("landed_at") >= F.timestamp_seconds(F.lit(int(low)))) & (F.col("landed_at") < F.timestamp_seconds(F.lit(int(high))))
+        run = sales_plan.judge_sales(raw.where(in_run & landing_day().isin(run_days)))
         rejected = sales_plan.quarantine_from_judged(run, f"run-{seq:05d}").withColumn("landed_day", landing_day())
         (
             rejected.write.mode("overwrite")
@@ -110,6 +119,8 @@ def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_
             .partitionBy("landed_day")
             .parquet(f"{path}/quarantine")
         )
+        counted = spark.createDataFrame([(day, landed[day]) for day in run_days], "day date, n_rows long")
+        counted.coalesce(1).write.mode("overwrite").parquet(f"{path}/days/run={seq:05d}")
         versions = valid_rows(run).select(*sales_plan.silver_columns(), "landed_at", "src_file")
         table.merge(versions, f"{seq:05d}", seq)
     return table.current().select(*UPSERT_SCHEMA.fieldNames())

@@ -22,22 +22,6 @@ DEFAULTS = {
 }
 
 
-def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024, max_partitions: int = 200_000) -> dict:
-    """Shuffle and scan settings for an input of ``input_bytes``.
-
-    Scans split files into ``target_partition_bytes`` pieces; the first
-    shuffle of a job gets about one partition per such piece (at least 200),
-    and adaptive execution then coalesces partitions that come out small, so
-    reducers neither spill large partitions nor start thousands of empty ones.
-    """
-    n = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
-    return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(n),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-    }
-
-
 def build_session(app_name: str = "silverline", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Get or create a session with :data:`DEFAULTS`, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)

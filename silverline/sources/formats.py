@@ -6,16 +6,18 @@ Writers and readers are configured as pairs so that a round trip is exact:
   and trailing spaces, writes NULL as an unquoted empty field and the empty
   string as ``""``, and is read back with a declared all-text schema.  On
   reading, only an unquoted empty field is NULL: the reader's NULL marker is
-  a control character (U+0001) that the writer never produces for a value
-  other than that exact one-character text.
+  a new random text for each read, so no value can equal it.
 * JSON Lines keeps NULL fields as explicit ``null``.
-* Text writes one row per line; reading splits at ``\\n``, ``\\r`` or
-  ``\\r\\n``, so a trailing carriage return is part of the line end.
+* Text writes one row per line; reading splits at ``\\n`` alone, and a
+  carriage return before it is part of the line end.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
@@ -28,7 +30,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true", "mode": "PERMISSIVE"}
+CSV_READ_OPTIONS = {"emptyValue": "", "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -38,7 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with a header; the declared ``schema`` is used as is, never inferred."""
-    reader = spark.read.options(**{**CSV_OPTIONS, **CSV_READ_OPTIONS})
+    reader = spark.read.options(**{**CSV_OPTIONS, **CSV_READ_OPTIONS, "nullValue": uuid.uuid4().hex})
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -61,9 +63,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def write_lines(df: DataFrame, path: str, column: str) -> None:
     """Write one text line per row from the string ``column``."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """Read text files, one row per line."""
-    return spark.read.text(path).withColumnRenamed("value", column)
+    return spark.read.option("lineSep", "\n").text(path).select(F.regexp_replace("value", r"\r\z", "").alias(column))

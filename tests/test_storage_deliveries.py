@@ -1,0 +1,28 @@
+"""Sales merged in several deliveries equal one merge of them all."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from silverline.plans import storage
+from silverline.sources import landing
+
+
+def test_later_deliveries_and_split_days_are_merged(spark, sf_small, tmp_path):
+    raw = landing.read_sales(spark, sf_small)
+    day = storage.landing_day()
+    early, split = dt.date(2024, 9, 1), dt.date(2025, 3, 3)
+    one_file = F.col("src_file").endswith("_00.csv")
+    deliveries = [
+        (day < early) | (day == split) & one_file,
+        (day <= split),  # the day before again, now with all its files
+        F.lit(True),
+    ]
+    whole = storage.merge_landing_days(spark, raw, str(tmp_path / "whole"))
+    for rows in deliveries:
+        parts = storage.merge_landing_days(spark, raw.where(rows), str(tmp_path / "parts"))
+    assert sorted(parts.collect()) == sorted(whole.collect())
+    rejects = [spark.read.parquet(str(tmp_path / name / "quarantine")).count() for name in ("parts", "whole")]
+    assert rejects[0] == rejects[1] > 0
