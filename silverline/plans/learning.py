@@ -325,11 +325,17 @@ def log_anomalies(logs: DataFrame, threshold: float = 3.5) -> DataFrame:
     and error share are learned from all its hours (exact percentiles over a
     per-service aggregate); an hour is flagged when its robust z-score
     ``0.6745 |x - median| / MAD`` exceeds ``threshold`` for either figure.
+    A deviation counts for at least the noise of a count: the square root of
+    the usual volume, and of the expected errors among the hour's lines (one at
+    least), so that a single error in a quiet service is not unusual.  Hours
+    without lines between a service's first and last one are included.
     """
     hourly = logs.groupBy("service", truncate_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_logs"), F.count_if(F.col("level") == "ERROR").alias("n_errors")
     )
-    hourly = hourly.withColumn("error_share", F.col("n_errors") / F.col("n_logs")).withColumn(
+    spans = hourly.groupBy("service").agg(F.expr("explode(sequence(min(hour), max(hour), interval 1 hour))").alias("hour"))
+    hourly = spans.join(hourly, ["service", "hour"], "left").fillna(0, ["n_logs", "n_errors"])
+    hourly = hourly.withColumn("error_share", F.coalesce(F.try_divide("n_errors", "n_logs"), F.lit(0.0))).withColumn(
         "volume", F.col("n_logs").cast("double")
     )
     med = hourly.groupBy("service").agg(
@@ -342,10 +348,11 @@ def log_anomalies(logs: DataFrame, threshold: float = 3.5) -> DataFrame:
         F.median(F.abs(F.col("error_share") - F.col("_me"))).alias("_de"),
     )
 
+    lines = F.greatest(F.col("volume"), F.lit(1.0))
+    noise = {"volume": F.sqrt(F.greatest(F.col("_mv"), F.lit(1.0))), "error_share": F.sqrt(F.greatest(F.col("_me") * lines, F.lit(1.0))) / lines}
+
     def z(x, m, d):
-        return F.when(F.col(d) > 0, F.lit(0.6745) * F.abs(F.col(x) - F.col(m)) / F.col(d)).otherwise(
-            F.when(F.col(x) == F.col(m), 0.0).otherwise(F.lit(float("inf")))
-        )
+        return F.abs(F.col(x) - F.col(m)) / F.greatest(F.col(d) / 0.6745, noise[x])
 
     scored = hourly.join(dev, "service").select(
         "service",

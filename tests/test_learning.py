@@ -113,3 +113,15 @@ def test_log_anomalies_flag_an_injected_burst(spark, data_root):
     logs = spark.createDataFrame(rows, "ts timestamp_ntz, level string, service string")
     flagged = learning.log_anomalies(logs).where("is_anomaly").collect()
     assert [r["hour"] for r in flagged] == [base + dt.timedelta(hours=30)]
+
+
+def test_log_anomalies_ignore_single_errors_and_flag_an_outage(spark):
+    # Made-up log rows: 30 lines an hour, two hours with one error each, one hour without lines.
+    import datetime as dt
+
+    base = dt.datetime(2025, 1, 1)
+    rows = [(base + dt.timedelta(hours=h, minutes=m), "ERROR" if h in (5, 9) and m == 0 else "INFO", "svc") for h in range(48) if h != 20 for m in range(30)]
+    logs = spark.createDataFrame(rows, "ts timestamp_ntz, level string, service string")
+    out = learning.log_anomalies(logs).collect()
+    assert len(out) == 48
+    assert [(r["hour"], r["n_logs"]) for r in out if r["is_anomaly"]] == [(base + dt.timedelta(hours=20), 0)]
