@@ -264,18 +264,21 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
     shown = materialize(sizes.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("shown")), "distinct-sets")
     met = narrow.where("doc_id IS NOT NULL").mapInArrow(gather, "bucket long, keys binary, ids binary, pairs binary").repartition("bucket").mapInArrow(meet, "a long, b long")
     members = components(met).join(shown, F.col("node") == F.col("shown")).select(F.col("node").alias("member"), "component", "n_shingles")
-    members = materialize(members, "candidates")
-    groups = members.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks")).where("n > 1").drop("n")
-    blocked = members.join(materialize(groups, "candidate-groups"), "component").withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
-    blocked = materialize(blocked.select("member", "component", "blocks", "block"), "candidate-blocks")
+    # Similar sets have sizes in the same band or the next, so each is compared within two bands only.
+    # Bands are a little wider than need be, for rounding.
+    band = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent) + 1e-9))
+    members = materialize(members.withColumn("band", F.explode(F.array(band, band + 1))), "candidates")
+    groups = members.groupBy("component", "band").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks")).where("n > 1").drop("n")
+    blocked = members.join(materialize(groups, "candidate-groups"), ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
+    blocked = materialize(blocked.select("member", "component", "band", "blocks", "block"), "candidate-blocks")
     # A filter of fixed size keeps the texts of most other documents out of the shuffle.
     wanted = probe(narrow.withColumn("digest", F.col("doc_id")), bloom_filter(blocked.select(F.col("member").alias("digest")))).where("repeated")
     pairs = (
         wanted.join(blocked.hint("shuffle_hash"), F.col("doc_id") == F.col("member"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "text", "block", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("doc_id", "text", "block", "component", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    links = pairs.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    links = pairs.groupBy("component", "band", "low", "high").applyInArrow(compare, "a long, b long")
     linked = components(links)
     found = sizes.join(shown, ["n_shingles", "digest"], "left").join(linked, F.col("shown") == F.col("node"), "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "shown", "doc_id")).alias("component_id"))
