@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from silverline.llm.components import components
 from silverline.llm.exact import bloom_filter, probe
 from silverline.llm.texts import slices
-from silverline.llm.words import WordHashes, split_all
+from silverline.llm.words import hash_words, mix
 from silverline.sources.workspace import materialize
 
 #: Keys that a task gathers before it sends them on.
@@ -37,31 +37,24 @@ GATHERED = 1 << 21
 #: Expected equal blocks of two similar sets that make it certain enough (e^-21, about 1 in 10^9) that there is one.
 EQUAL = 21
 #: N-grams of the largest block of a group that one task compares.
-BLOCK = 150_000
+BLOCK = 1_000_000
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
-
-
-def shingle_sets(texts: list[bytes | None], n: int, hashes: WordHashes) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted distinct hashes of the ``n``-word shingles of each text; fewer words count as one shingle."""
-    words, counts = split_all([text.lower() if text else text for text in texts])
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    codes, counts = hash_words(texts)
     rolled = np.zeros(max(0, len(codes) - n + 1), np.uint64)
     for i in range(n):
-        rolled = _mix(rolled + codes[i : len(codes) - n + 1 + i])
+        rolled = mix(rolled + codes[i : len(codes) - n + 1 + i])
     sets, start = [], 0
     for count in counts.tolist():
         if count >= n:
-            sets.append(np.unique(rolled[start : start + count - n + 1]))
+            grams = np.sort(rolled[start : start + count - n + 1])
+            sets.append(grams[np.concatenate(([True], grams[1:] != grams[:-1]))])
         else:
             short = np.full(min(count, 1), count, np.uint64)
             for code in codes[start : start + count]:
-                short = _mix(short + code)
+                short = mix(short + code)
             sets.append(short)
         start += count
     return sets
@@ -117,7 +110,7 @@ class Keys:
         dropped = [np.zeros(1, np.uint64)]
         for i in range(1, size - -(-self.percent * size // 100) + 1):
             dropped.append(np.array([sum(x) & 0xFFFFFFFFFFFFFFFF for x in itertools.combinations(grams.tolist(), i)], np.uint64))
-        return _mix(total - np.concatenate(dropped))
+        return mix(total - np.concatenate(dropped))
 
     def of_large(self, grams: np.ndarray, blocks: int, fullness: int, spare: int) -> np.ndarray:
         """A key for the content of each block with at least ``fullness`` n-grams.
@@ -128,13 +121,13 @@ class Keys:
         """
         block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        seed = _mix(np.uint64(blocks << 32) + block[starts])
-        keys = _mix(np.add.reduceat(grams, starts) ^ seed)
+        seed = mix(np.uint64(blocks << 32) + block[starts])
+        keys = mix(np.add.reduceat(grams, starts) ^ seed)
         if fullness > 1:
             return keys[np.diff(np.append(starts, len(grams))) >= fullness]
         if blocks - len(starts) > spare:
             empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block[starts])
-            chosen = [sum((_mix(empty + np.uint64(blocks << 20))[list(x)]).tolist()) & 0xFFFFFFFFFFFFFFFF for x in itertools.combinations(range(len(empty)), spare + 1)]
+            chosen = [sum((mix(empty + np.uint64(blocks << 20))[list(x)]).tolist()) & 0xFFFFFFFFFFFFFFFF for x in itertools.combinations(range(len(empty)), spare + 1)]
             keys = np.concatenate((keys, np.array(chosen, np.uint64)))
         return keys
 
@@ -169,27 +162,51 @@ def _meet(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return order[first], np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0), keys
 
 
-def _compare(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarray:
-    """A spanning forest of the links between sets: all pairs of one block, or those across two blocks."""
-    lengths = np.array([len(x) for x in sets])
-    listed = np.flatnonzero(blocks == blocks.max())
-    scanned = np.flatnonzero(blocks == blocks.min())
-    grams = np.concatenate([sets[i] for i in listed])
-    order = np.argsort(grams, kind="stable")
-    owners = np.repeat(listed, lengths[listed])[order]
-    distinct, starts, sizes = np.unique(grams[order], return_index=True, return_counts=True)
-    root = np.arange(len(ids))
-    for i in scanned.tolist():
-        place = np.minimum(np.searchsorted(distinct, sets[i]), len(distinct) - 1)
-        place = place[distinct[place] == sets[i]]
-        many = sizes[place]
-        lists = np.arange(many.sum()) + np.repeat(starts[place] - np.cumsum(many) + many, many)
-        common = np.bincount(owners[lists], minlength=len(ids))
-        linked = np.flatnonzero(100 * common >= percent * (lengths[i] + lengths - common))
-        merged = np.unique(np.append(root[linked], root[i]))
-        if len(merged) > 1:
-            root[np.isin(root, merged)] = merged[0]
-    apart = np.flatnonzero(root != np.arange(len(ids)))
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several stretches, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _compare(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A spanning forest of the links between sets.
+
+    Similar sets have one of their rarest n-grams in common, so only those
+    are listed.  Sets that are known to be connected are not compared again.
+    """
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, grams, many = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(distinct), np.int64)
+    rarity[np.argsort(many, kind="stable")] = np.arange(len(distinct))
+    # Each set's n-grams, from the rarest to the most frequent.
+    grams = np.sort(np.repeat(np.arange(len(sets)), sizes) * len(distinct) + rarity[grams]) % len(distinct)
+    rarest = sizes - -(-percent * sizes // 100) + 1
+    listed = grams[_ranges(starts, rarest)]
+    order = np.argsort(listed, kind="stable")
+    owners = np.repeat(np.arange(len(sets)), rarest)[order]
+    lists = np.searchsorted(listed[order], np.arange(len(distinct) + 1))
+    neighbours = np.add.reduceat(np.diff(lists)[listed], np.cumsum(rarest) - rarest)
+    centre = int(np.argmax(neighbours))
+    root, own = np.arange(len(sets)), np.zeros(len(distinct), bool)
+    for i in [centre, *range(centre), *range(centre + 1, len(sets))]:
+        # What the centre reaches needs no look of its own: all other sets are compared with it.
+        if i != centre and root[i] == root[centre]:
+            continue
+        rare = grams[starts[i] : starts[i] + rarest[i]]
+        near = np.unique(owners[_ranges(lists[rare], lists[rare + 1] - lists[rare])])
+        near = near[(root[near] != root[i]) & (100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i]))]
+        if not len(near):
+            continue
+        mine = grams[starts[i] : starts[i] + sizes[i]]
+        own[mine] = True
+        common = np.add.reduceat(own[grams[_ranges(starts[near], sizes[near])]], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        own[mine] = False
+        linked = near[100 * common >= percent * (sizes[i] + sizes[near] - common)]
+        if len(linked):
+            merged = np.arange(len(sets))
+            merged[root[linked]] = root[i]
+            root = merged[root]
+    apart = np.flatnonzero(root != np.arange(len(sets)))
     return np.stack((ids[apart], ids[root[apart]]), 1)
 
 
@@ -212,16 +229,15 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
     narrow = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part in slices(batches):
-            sets = shingle_sets(part.column("text").to_pylist(), words, hashes)
-            digests = np.array([int(_mix(grams).sum(dtype=np.uint64)) for grams in sets], np.uint64).view(np.int64)
+            sets = shingle_sets(part.column("text"), words)
+            digests = np.array([int(mix(grams).sum(dtype=np.uint64)) for grams in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests)], names=["doc_id", "n_shingles", "digest"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, count = WordHashes(), [], 0
+        waiting, count = [], 0
         for part in slices(batches):
-            sets = shingle_sets(part.column("text").to_pylist(), words, hashes)
+            sets = shingle_sets(part.column("text"), words)
             found, owners = keys.of(sets, keys.size_classes(1 << max(map(len, sets), default=0).bit_length()))
             waiting.append((found, part.column("doc_id").to_numpy(zero_copy_only=False)[owners]))
             count += len(found)
@@ -255,8 +271,8 @@ def similar_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wo
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     def compare(group: pa.Table) -> pa.Table:
-        sets = shingle_sets(group.column("text").to_pylist(), words, WordHashes())
-        links = _compare(group.column("doc_id").to_numpy(), sets, group.column("block").to_numpy(), percent)
+        sets = shingle_sets(group.column("text").combine_chunks(), words)
+        links = _compare(group.column("doc_id").to_numpy(), sets, percent)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     sizes = materialize(narrow.mapInArrow(measure, "doc_id long, n_shingles long, digest long"), "shingle-sets")
