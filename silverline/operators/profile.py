@@ -8,20 +8,26 @@ distinct values per column, however many columns there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, TimestampType
 
 # ASCII white space, as in Java's and RE2's \s.
 BLANK = "\\A[ \\t\\n\\x0B\\f\\r]+\\z"
 
 
+def _as_text(field: StructField) -> Column:
+    """A text for each distinct value; instants by their microseconds, since local times repeat when clocks go back."""
+    value = F.col(f"`{field.name}`")
+    return (F.unix_micros(value) if isinstance(field.dataType, TimestampType) else value).cast("string")
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: n_rows, n_null, n_empty, n_blank, n_distinct (non-NULL values)."""
     pairs = [
         F.struct(
             F.lit(f.name).alias("column_name"),
-            F.col(f"`{f.name}`").cast("string").alias("value"),
+            _as_text(f).alias("value"),
             F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
         )
         for f in df.schema.fields

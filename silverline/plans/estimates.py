@@ -59,8 +59,13 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sampled_rejects(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Judge a seeded Bernoulli sample of landed sales; one row of counts and the rate."""
-    sample = raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Judge a seeded Bernoulli sample of landed sales; one row of counts and the rate.
+
+    ``raw`` must be read from Parquet files: a row is drawn by its file and its
+    place there, so a seed gives the same sample however the files are split.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    sample = raw.where(F.pmod(draw, F.lit(1 << 52)) < int(fraction * (1 << 52)))
     judged = sales_plan.judge_sales(sample)
     counts = judged.agg(
         F.count(F.lit(1)).alias("n_sampled"), F.count_if(F.size(FAILED_RULES) > 0).alias("n_rejected")

@@ -10,13 +10,15 @@ out to the few cutoff dates it describes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.times import truncate_hour
@@ -107,12 +109,15 @@ def client_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 4) ->
 # --- Next products per client from co-purchase pairs ------------------------------------------------------
 
 
-def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001) -> DataFrame:
+def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001, partners: int = 20) -> DataFrame:
     """Top ``n`` products per client that it has not bought, scored by co-purchase confidence.
 
     A candidate ``b`` for a client who bought ``a`` scores
     ``baskets(a, b) / baskets(a)`` (how often buyers of ``a`` also take ``b``
-    in the same basket); scores add up over the client's products.
+    in the same basket) if ``b`` is among the ``partners`` strongest of ``a``;
+    scores add up over the client's products.  Where these give fewer than
+    ``n`` products, the most popular ones that the client has not bought
+    follow, with a score of 0.
     """
     pairs = frequent_pairs(sales, ["client_id", "sale_date"], "product", min_support)
     both = pairs.select(F.col("item_a").alias("a"), F.col("item_b").alias("b"), "n_baskets").unionByName(
@@ -121,6 +126,7 @@ def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001) -> Data
     baskets = sales.select("client_id", "sale_date", "product").distinct()
     item_baskets = baskets.groupBy(F.col("product").alias("a")).agg(F.count(F.lit(1)).alias("n_a"))
     rules = both.join(item_baskets, "a").withColumn("confidence", F.col("n_baskets") / F.col("n_a"))
+    rules = top_n_per_group(rules, ["a"], [F.col("confidence").desc(), F.col("b").asc()], partners).drop("rank")
     bought = sales.select("client_id", F.col("product").alias("a")).distinct()
     scored = (
         bought.join(rules, "a")
@@ -128,13 +134,20 @@ def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001) -> Data
         .agg(F.sum("confidence").alias("score"))
     )
     owned = bought.select("client_id", F.col("a").alias("product"))
-    fresh = scored.join(owned, ["client_id", "product"], "left_anti")
-    ranked = top_n_per_group(fresh, ["client_id"], [F.col("score").desc(), F.col("product").asc()], n)
+    # A client with m products has n others among the m + n most popular ones.
+    by_sales = Window.orderBy(F.col("n_a").desc(), F.col("a").asc())  # one row per product
+    popular = item_baskets.select(F.col("a").alias("product"), F.row_number().over(by_sales).alias("place"))
+    places = owned.groupBy("client_id").agg(F.explode(F.sequence(F.lit(1), (F.count("*") + n).cast("int"))).alias("place"))
+    fallback = places.join(popular, "place").select("client_id", "product", F.lit(0.0).alias("score"), "place")
+    either = scored.withColumn("place", F.lit(None).cast("int")).unionByName(fallback)
+    either = either.groupBy("client_id", "product").agg(F.max("score").alias("score"), F.min("place").alias("place"))
+    fresh = either.join(owned, ["client_id", "product"], "left_anti")
+    ranked = top_n_per_group(fresh, ["client_id"], [F.col("score").desc(), F.col("place").asc_nulls_last(), F.col("product").asc()], n)
     return ranked.select("client_id", "rank", "product", "score")
 
 
 def product_recommendations(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """For each client, up to ``n`` products it has not bought that its products are bought with."""
+    """For each client, ``n`` products it has not bought: those bought with its own first, then popular ones."""
     return recommend(sales_plan.load_valid_sales(spark, source_dir), n)
 
 
@@ -144,22 +157,22 @@ LOOKBACK_DAYS = 28
 HORIZON_DAYS = 7
 
 
-def propensity_examples(events: DataFrame, step_days: int = 7) -> DataFrame:
+def propensity_examples(events: DataFrame, as_of: dt.date, step_days: int = 7) -> DataFrame:
     """One row per (user, cutoff day) with activity in the lookback and the next-7-day label.
 
-    Cutoffs fall every ``step_days`` days.  Each event is copied to the
+    Cutoffs fall on ``as_of`` and every ``step_days`` days before.  Each event is copied to the
     cutoffs whose lookback window contains it (at most lookback / step of
     them), and each purchase to the cutoffs whose horizon contains it.
     """
     day = F.to_date("ts")
-    origin = F.lit("2000-01-03").cast("date")
+    origin = F.lit(as_of)
     ev = events.select("user_id", "event", day.alias("day"))
     # Cutoffs c with c - LOOKBACK <= day < c: c in (day, day + LOOKBACK], aligned to the step.
-    first = F.date_add(origin, ((F.datediff("day", origin) / step_days).cast("int") + 1) * step_days)
+    first = F.date_add(origin, (F.floor(F.datediff("day", origin) / step_days).cast("int") + 1) * step_days)
     n_back = LOOKBACK_DAYS // step_days
     past = ev.select(
         "user_id", "event", "day", F.explode(F.sequence(F.lit(0), F.lit(n_back - 1))).alias("k")
-    ).withColumn("cutoff", F.date_add(first, F.col("k") * step_days))
+    ).withColumn("cutoff", F.date_add(first, F.col("k") * step_days)).where(F.col("cutoff") <= origin)
     feats = past.groupBy("user_id", "cutoff").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("event") == "view").alias("n_view"),
@@ -174,7 +187,7 @@ def propensity_examples(events: DataFrame, step_days: int = 7) -> DataFrame:
         F.count_if((F.datediff("cutoff", "day") <= 7) & (F.col("event") == "purchase")).alias("n_purchase_7d"),
     )
     # Cutoffs c with c <= day < c + HORIZON: the aligned cutoff at or before the day.
-    at_or_before = F.date_add(origin, (F.datediff("day", origin) / step_days).cast("int") * step_days)
+    at_or_before = F.date_add(origin, F.floor(F.datediff("day", origin) / step_days).cast("int") * step_days)
     future = ev.where(F.col("event") == "purchase").select("user_id", at_or_before.alias("cutoff")).distinct()
     labelled = feats.join(future.withColumn("label", F.lit(1.0)), ["user_id", "cutoff"], "left")
     return labelled.withColumn("label", F.coalesce("label", F.lit(0.0)))
@@ -196,14 +209,15 @@ PROPENSITY_FEATURES = [
 
 
 def propensity(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scores at the latest cutoff, held-out examples with predictions).
+    """(scores as of the day after the last event, held-out examples with predictions).
 
     Trains on cutoffs whose horizon lies fully in the past, holding out the
-    last four weeks of them for evaluation, and scores the latest cutoff.
+    last four weeks of them for evaluation, and scores every user with an
+    event in the last four weeks.
     """
-    ex = materialize(propensity_examples(events), "propensity-examples")
-    last_day = events.agg(F.max(F.to_date("ts"))).scalar()
-    known = ex.where(F.date_add("cutoff", HORIZON_DAYS) <= last_day)
+    as_of = events.agg(F.date_add(F.max(F.to_date("ts")), 1)).first()[0]
+    ex = materialize(propensity_examples(events, as_of), "propensity-examples")
+    known = ex.where(F.date_add("cutoff", HORIZON_DAYS) <= F.lit(as_of))
     latest_cutoff = known.agg(F.max("cutoff")).scalar()
     train = known.where(F.col("cutoff") <= F.date_sub(latest_cutoff, 28))
     test = known.where(F.col("cutoff") > F.date_sub(latest_cutoff, 28))
@@ -214,7 +228,7 @@ def propensity(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     prep, model = _prepare_and_fit(stages, lr, train.select(*PROPENSITY_FEATURES, "label"))
     p = _sigmoid(_dot("features", model.coefficients.toArray(), model.intercept))
-    current = ex.where(F.col("cutoff") == ex.agg(F.max("cutoff")).scalar())
+    current = ex.where(F.col("cutoff") == F.lit(as_of))
     scored = prep.transform(current).select("user_id", F.col("cutoff").alias("as_of"), p.alias("p_purchase_7d"))
     held_out = prep.transform(test).select("user_id", "cutoff", "label", p.alias("p"))
     return scored, held_out

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from silverline.functions.numeric import money_quotient, percent
 from silverline.functions.parsing import parse_whole
-from silverline.operators.joins import skew_aware_join
 from silverline.operators.ranking import top_n_per_group
 from silverline.plans import events as events_plan
 from silverline.plans import gold
@@ -63,13 +62,11 @@ def sales_with_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid sales with their client's name, country and segment; unknown clients dropped.
 
     A row-level join cannot be pre-aggregated, and the reseller account holds
-    a large share of the sales, so clients that hold at least 1% of the sales
-    are joined by broadcasting their (counted) client rows, and the rest with
-    an ordinary shuffle join.
+    a large share of the sales.  Adaptive execution splits its partition.
     """
     sales = sales_plan.load_valid_sales(spark, source_dir)
     clients = load_clients(spark, source_dir)
-    return skew_aware_join(sales, clients, "client_id", "inner", min_share=0.01).select(
+    return sales.join(clients, "client_id").select(
         "transaction_id", "sale_date", "client_id", "product", "price", "quantity", "total", "name", "country", "segment"
     )
 

@@ -135,27 +135,18 @@ def sales_upsert_by_id(spark: SparkSession, source_dir: str, days_per_run: int =
 MONTH_LAYOUT_SCHEMA = StructType(list(sales_plan.SILVER_SCHEMA.fields) + [StructField("month", StringType())])
 
 
-def write_by_month(sales: DataFrame, path: str, months: list[str] | None = None) -> int:
-    """Write sales partitioned by sale month ('yyyy-MM'), replacing only the months written."""
-    df = sales.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
-    if months is not None:
-        df = df.where(F.col("month").isin(months))
-    return write_counted_dynamic(df, path)
-
-
-def write_counted_dynamic(df: DataFrame, path: str) -> int:
-    """Write by month, replacing only the months present; return the rows written."""
-    from pyspark.sql import Observation
-
-    obs = Observation()
-    (
-        df.observe(obs, F.count(F.lit(1)).alias("n"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
-    return int(obs.get.get("n", 0) or 0)
+def write_by_month(sales: DataFrame, path: str, months: list[str] | None = None) -> None:
+    """Write sales partitioned by sale month ('yyyy-MM').
+
+    Replaces the months that have rows.  With ``months``, replaces exactly
+    those, and one that has no rows any more is left empty.
+    """
+    month = F.date_format("sale_date", "yyyy-MM")
+    for name in months or []:
+        sales.where(month == name).write.mode("overwrite").parquet(f"{path}/month={name}")
+    if months is None:
+        by_month = sales.withColumn("month", month).write.partitionBy("month")
+        by_month.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -48,10 +47,3 @@ def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if is_missing_path(err):
             return spark.createDataFrame([], full)
         raise
-
-
-def latest_epoch_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest epoch (each epoch holds at most one row per key)."""
-    cols = [c for c in df.columns if c not in keys and c != "epoch"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])

@@ -36,6 +36,30 @@ def test_recommendations_are_new_products(spark, source):
     assert recs.count() > 0
 
 
+def test_every_client_gets_recommendations(spark):
+    # Made-up sales: clients 1 to 3 buy A and B together; client 4 only buys C, which goes with nothing.
+    import datetime as dt
+
+    day = dt.date(2025, 1, 1)
+    rows = [(c, day, p) for c in (1, 2, 3) for p in "AB"] + [(1, day, "D"), (4, day, "C"), (5, day, "A")]
+    sales = spark.createDataFrame(rows, "client_id long, sale_date date, product string")
+    got = {}
+    for r in learning.recommend(sales, n=2).orderBy("client_id", "rank").collect():
+        got.setdefault(r["client_id"], []).append(r["product"])
+    assert got == {1: ["C"], 2: ["D", "C"], 3: ["D", "C"], 4: ["A", "B"], 5: ["B", "D"]}
+
+
+def test_propensity_covers_all_recent_users(spark, source):
+    import datetime as dt
+
+    events = events_plan.load_valid_events(spark, source)
+    last = events.agg(F.max(F.to_date("ts"))).first()[0]
+    recent = {r[0] for r in events.where(F.to_date("ts") > last - dt.timedelta(days=28)).select("user_id").distinct().collect()}
+    scored = learning.propensity(events)[0].collect()
+    assert {r["user_id"] for r in scored} == recent and len(scored) == len(recent)
+    assert {r["as_of"] for r in scored} == {last + dt.timedelta(days=1)}
+
+
 def test_propensity_scores_real_events(spark, source):
     events = events_plan.load_valid_events(spark, source)
     scored, held_out = learning.propensity(events)

@@ -1,4 +1,4 @@
-"""Stateful streams release state at their deadlines and give batch-boundary-free results."""
+"""Daily revenue closes its days on time, and a restart changes nothing."""
 
 from __future__ import annotations
 
@@ -75,8 +75,7 @@ def test_daily_revenue_closes_days_and_reports_late_rows(spark, tmp_path):
         for r in reports.read_daily_revenue_on_time(spark, out).collect()
     }
     assert got == expected
-    state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
-    assert state_rows <= 6
+    assert q.lastProgress["stateOperators"] == []
 
 
 def test_restart_gives_the_same_result(spark, tmp_path):
