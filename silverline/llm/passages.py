@@ -1,9 +1,13 @@
-"""Find passages that repeat across documents by hashing lines and sentences.
+"""Find passages that repeat across documents by hashing every run of words.
 
-Each line is cut at the ends of sentences, so that a passage is found wherever
-it stands in a line.  The normalised units are hashed; of equal units the one
-in the smallest document id stays.  Neighbouring repeats of a document are
-joined, and short ones left alone: single phrases repeat without being copied.
+A passage repeats where each run of ``min_words`` words in it stands in an
+earlier place too, wherever sentences and lines begin or end.  Whole lines
+repeat at any length.
+
+Hashing all runs of all texts would send far more than the texts.  So each run
+is first known by the smallest hash of the short runs in it, which neighbours
+share; equal runs have equal ones.  Only runs whose smallest hash occurs twice
+are compared.
 """
 
 from __future__ import annotations
@@ -11,16 +15,108 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.llm.texts import slices
+from silverline.llm.words import BASE, hash_words, mix
 from silverline.sources.workspace import materialize
 
-UNIT = re.compile(r"[^\n.!?]+[.!?]*")
+WORD = re.compile(r"\S+")
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    total = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for i in range(size if len(total) else 0):
+        total = total * np.uint64(BASE) + hashes[i : i + len(total)]
+    return mix(total)
+
+
+def _slide(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest of the ``size`` values from each place on."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words of a text, and the number of words and the hash of each line."""
+    lines = [" ".join(line.split()) for line in text.lower().split("\n")]
+    hashes, counts = hash_words(pa.array([line.encode("utf-8", "replace") for line in lines], pa.large_binary()))
+    return hashes, counts, np.array([xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines], np.uint64)
+
+
+def _marks(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest hash in each run of ``min_words`` words, and the hashes of all places that are smallest in some run."""
+    short = max(1, (min_words + 1) // 3)
+    width = min_words - short + 1
+    if len(hashes) < min_words:
+        return hashes[:0], hashes[:0]
+    all_short = _runs(hashes, short)
+    least = _slide(np.minimum, all_short, width)
+    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
+    return least, all_short[_slide(np.maximum, around, width) == all_short]
+
+
+def _found(texts: DataFrame, min_words: int) -> DataFrame:
+    """The repeated passages of ``texts``, a stored table of ``row``, ``doc_id`` and ``text``."""
+    key = texts.schema["doc_id"].dataType.simpleString()
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            digests, counts, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+            for text in part.column("text").to_pylist():
+                hashes, words, lines = _lines(text or "")
+                own, times = np.unique(np.concatenate([_marks(hashes, min_words)[1], lines[words > 0]]), return_counts=True)
+                digests.append(own)
+                counts.append(times)
+                sizes.append(len(own))
+            rows = np.repeat(part.column("row").to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(counts))], names=["row", "mark", "n"])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            columns, sizes = [[np.empty(0, np.int64)] for _ in range(5)], []
+            for text, marks in zip(part.column("text").to_pylist(), part.column("marks"), strict=True):
+                hashes, words, lines = _lines(text)
+                marks = marks.values.to_numpy().view(np.uint64)
+                runs = np.flatnonzero(np.isin(_marks(hashes, min_words)[0], marks))
+                whole = np.flatnonzero(np.isin(lines, marks) & (words > 0))
+                ends = np.cumsum(words)[whole]
+                first, last = np.concatenate([runs, ends - words[whole]]), np.concatenate([runs + min_words, ends])
+                places = np.array([match.span() for match in WORD.finditer(text)], np.int64).reshape(-1, 2)
+                digests = np.concatenate([_runs(hashes, min_words)[runs], lines[whole]]).view(np.int64)
+                for column, values in zip(columns, (digests, first, last, places[first, 0], places[last - 1, 1]), strict=True):
+                    column.append(values)
+                sizes.append(len(first))
+            rows = pa.array(np.repeat(np.arange(part.num_rows), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(rows), part.column("row").take(rows), *(pa.array(np.concatenate(x)) for x in columns)], names=["doc_id", "row", "digest", "word", "word_end", "start", "end"]
+            )
+
+    marks = materialize(texts.select("row", "text").mapInArrow(mark, "row long, mark long, n long"), "passage-marks")
+    twice = marks.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
+    chosen = marks.join(twice, "mark").groupBy("row").agg(F.collect_list("mark").alias("marks"))
+    compared = texts.join(chosen, "row").select("doc_id", "row", "text", "marks")
+    found = materialize(compared.mapInArrow(pieces, f"doc_id {key}, row long, digest long, word long, word_end long, start long, end long"), "passage-pieces")
+
+    place = F.struct("doc_id", "row", "word")
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = found.join(first, "digest").where(place != F.col("first"))
+    # A piece that begins after all earlier ones have ended begins a passage.
+    order = Window.partitionBy("row").orderBy("word", "word_end")
+    begins = F.col("word") > F.coalesce(F.max("word_end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    numbered = later.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("row", "passage").agg(
+        F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word_end") - F.min("word")).alias("words"), F.min("first.doc_id").alias("first_id")
+    )
 
 
 def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
@@ -28,38 +124,11 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Returns ``doc_id``, ``start`` and ``end`` (characters of the original
     text), ``words`` and ``first_id``, the smallest id that has a part of it.
-    Units are compared lower-cased, with single spaces.  A passage has at
-    least ``min_words`` words.  Repeats within one document count too.  Null
-    and empty texts have no passages.  Of repeated rows one keeps its text.  A
-    null id comes before all others.  Other columns are not read.
+    Words are compared lower-cased, whatever white space parts them.  A passage
+    has at least ``min_words`` words or is made of whole lines; passages that
+    touch are one.  Repeats within one document count too.  Null and empty
+    texts have no passages.  Of repeated rows one keeps its text.  A null id
+    comes before all others.  Other columns are not read.
     """
-    key = df.schema[doc_id].dataType.simpleString()
-
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 32
-        for part in slices(batches):
-            ids, columns = [], ([], [], [], [], [], [])
-            for number, value in enumerate(part.column("text").to_pylist(), row):
-                found = 0
-                for match in UNIT.finditer(value or ""):
-                    words = match.group().lower().split()
-                    if words:
-                        fields = (number, found, match.start(), match.end(), len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63))
-                        for column, field in zip(columns, fields, strict=True):
-                            column.append(field)
-                        found += 1
-                ids.append(found)
-            places = [i for i, n in enumerate(ids) for _ in range(n)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(places, pa.int64())), *(pa.array(x, pa.int64()) for x in columns)], names=["doc_id", "row", "unit", "start", "end", "words", "digest"])
-            row += part.num_rows
-
-    narrow = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = materialize(narrow.mapInArrow(units, f"doc_id {key}, row long, unit long, start long, end long, words long, digest long"), "text-units")
-    place = F.struct("doc_id", "row", "unit")
-    first = materialize(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-units")
-    later = found.join(first, "digest").where(place != F.col("first"))
-    # Neighbours differ from their rank by the same number.
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id", "row").orderBy("unit"))
-    passages = later.withColumn("run", run).groupBy("doc_id", "row", "run")
-    joined = passages.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first.doc_id").alias("first_id"))
-    return joined.where(F.col("words") >= min_words).select("doc_id", "start", "end", "words", "first_id")
+    narrow = df.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _found(materialize(narrow, "passage-texts"), min_words).select("doc_id", "start", "end", "words", "first_id")

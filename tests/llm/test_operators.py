@@ -201,3 +201,35 @@ def test_a_passage_is_found_inside_other_lines(spark):
     found = passages.repeated_passages(frame(spark, rows)).collect()
     assert [(row.doc_id, row.first_id) for row in found] == [(2, 1)]
     assert rows[1][1][found[0].start : found[0].end].strip() == passage
+
+
+def test_passages_equal_a_search_for_every_run_of_words(spark):
+    draw = random.Random(5)  # made-up texts that share runs cut anywhere, and short lines
+    source = [f"w{draw.randrange(900)}{draw.choice(['', '', '.'])}" for _ in range(300)]
+    rows = []
+    for i in range(60):
+        start = draw.randrange(280)
+        fresh = lambda: [f"{i}x{draw.randrange(10**6)}" for _ in range(draw.randint(1, 9))]
+        lines = [[*fresh(), *source[start : start + draw.randint(3, 20)], *fresh()], draw.choice([["All", "rights"], fresh()]), fresh()]
+        rows.append((i, "\n".join("  ".join(line) for line in lines)))
+    rows += [(70, "ab cd " * 30), (71, "Ünder a\u00a0roof"), (72, "ünder a roof"), *ODD[:3]]
+    seen, want = set(), {}
+    for i, text in rows:
+        words, hit, lines = (text or "").lower().split(), set(), 0
+        for j in range(len(words) - 7):
+            run = tuple(words[j : j + 8])
+            hit |= set(range(j, j + 8)) if run in seen else set()
+            seen.add(run)
+        for line in (text or "").lower().split("\n"):
+            own = tuple(line.split())
+            hit |= set(range(lines, lines + len(own))) if (own, "line") in seen else set()
+            seen.add((own, "line"))
+            lines += len(own)
+        if hit:
+            want[i] = [words[j] for j in sorted(hit)]
+    texts, got = dict(rows), collections.defaultdict(list)
+    for row in sorted(passages.repeated_passages(frame(spark, rows), min_words=8).collect(), key=lambda row: row.start):
+        words = texts[row.doc_id][row.start : row.end].lower().split()
+        assert len(words) == row.words and row.first_id <= row.doc_id
+        got[row.doc_id] += words
+    assert got == want and len(want) > 20
