@@ -3,8 +3,10 @@
 Patterns with a format check give the base spans: e-mail addresses, IP
 addresses, payment cards and phone numbers.  Wider patterns and the matches
 that fail the check propose further candidates, which may overlap.  Boosted
-trees learn from the format and context of both kinds what personal data look
-like; candidates above a calibrated threshold are added to the base spans.
+trees learn what personal data look like from the format and context of the
+matches that pass and of those that fail; nobody has checked those of the wider
+patterns, so they teach nothing.  Candidates above a calibrated threshold are
+added to the base spans.
 
 Everything is built from DataFrame functions.
 """
@@ -54,13 +56,13 @@ def _sure(kind: str, hit: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
-    """All matches of a pattern with their places in characters and the text before them."""
+    """All matches of a pattern with their places in characters and the text before them; ``sure`` is null without a check."""
     between, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.slice(F.arrays_zip(between.alias("gap"), hits.alias("hit")), F.lit(1), F.size(hits))
 
     def add(spans: Column, pair: Column) -> Column:
         start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        sure = _sure(kind, pair["hit"]) if base else F.lit(False)
+        sure = _sure(kind, pair["hit"]) if base else F.lit(None).cast("boolean")
         span = F.struct(
             F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), (start + F.length(pair["hit"])).alias("end"), pair["hit"].alias("hit"), F.right(pair["gap"], F.lit(12)).alias("before"), sure.alias("sure")
         )
@@ -96,23 +98,26 @@ def _features(span: Column) -> Column:
 def _learnt(found: DataFrame, sample: int) -> DataFrame:
     """The candidates of ``found`` that the trees select, as ``row`` and ``span``.
 
-    The trees learn from about ``sample`` candidates.  The threshold of each
-    kind lies above all but a hundredth of those that failed their check.
+    The trees learn from about ``sample`` checked matches.  The threshold of each
+    kind lies above all but a hundredth of all its matches that failed; it is a
+    half where none did.  Unless some match passed and some failed, there is
+    nothing to learn and no candidate is selected.
     """
     spans = found.select("row", F.explode("spans").alias("span"))
-    sizes = {row.sure: row["count"] for row in spans.groupBy("span.sure").count().collect()}
+    checked = spans.where("span.sure IS NOT NULL")
+    sizes = {row.sure: row["count"] for row in checked.groupBy("span.sure").count().collect()}
     if len(sizes) < 2:
         return spans.where("false")
-    examples = spans.where(hash_share(F.col("row"), F.col("span.start")) < sample / sum(sizes.values()))
+    examples = checked.where(hash_share(F.col("row"), F.col("span.start")) < sample / sum(sizes.values()))
     examples = materialize(examples.select(F.col("span.kind").alias("kind"), F.col("span.sure").cast("double").alias("label"), _features(F.col("span")).alias("features")), "span-examples")
     if examples.select("label").distinct().count() < 2:
         return spans.where("false")
     trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=0).fit(examples)
     chance = vector_to_array(F.col("probability"))[1]
-    failed = trees.transform(examples.where("label = 0")).groupBy("kind").agg(F.percentile_approx(chance, 0.99, 10_000).alias("most"))
+    candidates = spans.where("span.sure IS NOT TRUE").withColumn("features", _features(F.col("span")))
+    failed = trees.transform(candidates.where("NOT span.sure")).groupBy("span.kind").agg(F.percentile_approx(chance, 0.99, 10_000).alias("most"))
     least = {row.kind: max(0.5, row.most) for row in failed.collect()}
     threshold = functools.reduce(lambda rest, kind: F.when(F.col("span.kind") == kind, least[kind]).otherwise(rest), least, F.lit(0.5))
-    candidates = spans.where("NOT span.sure").withColumn("features", _features(F.col("span")))
     return trees.transform(candidates).where(chance > threshold).select("row", "span")
 
 

@@ -172,6 +172,18 @@ def test_personal_data_equal_plain_patterns(spark):
     assert spans[12] == spans[13] == spans[1] == "" and spans[14] == "ip:0:7"
 
 
+def test_local_phone_numbers_are_added(spark):
+    draw = random.Random(4)  # made-up numbers
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    world = [f"call +1 ({digits(3)}) 555-{digits(4)} now" for _ in range(60)]
+    failed = [f"order {'9' * 12}{digits(8)} came" for _ in range(60)] + [f"add +{digits(2)} - {digits(2)} - {digits(2)} up" for _ in range(60)]
+    local = [f"call ({digits(3)}) 010-{digits(4)} now" for _ in range(60)]
+    found = privacy.find_personal_data(frame(spark, enumerate(world + failed + local)))
+    spans = {row.doc_id: (row.base, row.x) for row in found.select("doc_id", privacy.as_text("base").alias("base"), privacy.as_text("spans").alias("x")).collect()}
+    assert [spans[i] for i in range(180, 240)] == [("", "phone:5:19")] * 60
+    assert [spans[i] for i in range(60, 180)] == [("", "")] * 120
+
+
 def test_longest_url_rule_wins_and_the_models_judge_the_rest(spark):
     rows = [f"http://w{i}.good.com/page{i}" for i in range(30)] + [f"http://x{i}.spam.net/buy-{i}" for i in range(30)]
     odd = [None, "no address", "HTTP://WWW.Good.com", "http://spam.net/ok/1?x=/buy", "http://notspam.org/buy-77", "http://w5.good.org/page4"]
