@@ -8,17 +8,20 @@ shorter than that leaks when it occurs whole.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.llm.texts import slices
 from silverline.llm.words import split_all
+from silverline.sources.workspace import materialize
 
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in (x + 32 if 65 <= x <= 90 else x for x in range(256)))
@@ -143,17 +146,25 @@ def _scan(automaton: PassageAutomaton, codes: np.ndarray) -> tuple[list[tuple[in
     return merged, keys
 
 
-def benchmark_automaton(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 10, max_bytes: int = 64 << 20) -> PassageAutomaton:
-    """The automaton of a benchmark table; items without words are left out.
+def benchmark_automata(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 10, part_words: int = 200_000) -> list[Broadcast]:
+    """Broadcast automata that together hold a benchmark table; items without words are left out.
 
-    The benchmark is collected and later broadcast, so its size is checked:
-    above ``max_bytes`` of text it is refused, and has to be scanned in parts.
+    An automaton takes many times the memory of its text, so each holds about
+    ``part_words`` words, and only one is built at a time.  A longer item is cut
+    into pieces that share all but one word of a window, so none is lost.
     """
-    size = items.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark holds {size} bytes of text, more than max_bytes={max_bytes}; scan it in parts")
-    rows = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")).collect()
-    return PassageAutomaton([(row.item_id, (row.text or "").encode().translate(WORD_BYTES).split()) for row in rows], window)
+    context = items.sparkSession.sparkContext
+    shared, part, held = [], [], 0
+    for row in items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")).toLocalIterator():
+        words = (row.text or "").encode().translate(WORD_BYTES).split()
+        for start in range(0, max(1, len(words) - window + 1), part_words):
+            piece = words[start : start + part_words + window - 1]
+            if part and held + len(piece) > part_words:
+                shared.append(context.broadcast(PassageAutomaton(part, window)))
+                part, held = [], 0
+            part.append((row.item_id, piece))
+            held += len(piece)
+    return [*shared, context.broadcast(PassageAutomaton(part, window))]
 
 
 def _codes(automaton: PassageAutomaton, texts: list[bytes | None]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -163,7 +174,7 @@ def _codes(automaton: PassageAutomaton, texts: list[bytes | None]) -> tuple[list
     return np.split(codes, np.cumsum(counts)[:-1]), counts
 
 
-def find_leaks(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10) -> DataFrame:
+def find_leaks(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, part_words: int = 200_000) -> DataFrame:
     """The benchmark passages in each row of ``df``.
 
     Returns one row per row of ``df``: ``doc_id``, ``n_words``, ``n_hit``
@@ -171,10 +182,43 @@ def find_leaks(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
     passage, in words) and ``item_ids`` (the items they come from, null ids
     left out).  A null or empty text has no words.  Repeated rows are scanned
     once each; an empty benchmark leaks nothing; other columns are not read.
+    A benchmark of more than ``part_words`` words is searched for in parts.
     """
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(benchmark_automaton(items, item_id, item_text, window))
-    key, item = df.schema[doc_id].dataType.simpleString(), items.schema[item_id].dataType.simpleString()
+    automata = benchmark_automata(items, item_id, item_text, window, part_words)
+    item = items.schema[item_id].dataType.simpleString()
+    narrow = df.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    if len(automata) == 1:
+        return _scanned(narrow, automata[0], item)
+    rows = materialize(narrow.withColumn("row", F.monotonically_increasing_id()), "scanned-texts")
+    return rows.select("row", "doc_id").join(_gathered(rows, automata, item), "row").drop("row")
+
+
+def _gathered(rows: DataFrame, automata: list[Broadcast], item: str) -> DataFrame:
+    """The leaks that all automata find in each ``row`` and its ``text``; every automaton reads all texts."""
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
+    first, *others = (_scanned(texts, shared, item) for shared in automata)
+    every = functools.reduce(DataFrame.unionByName, (part.where("n_hit > 0") for part in others), first)
+    gathered = every.groupBy(F.col("doc_id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), _merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids")
+    )
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return gathered.select("row", "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
+
+
+def _merged(spans: Column) -> Column:
+    """Spans in order, with those that overlap or touch made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(span["start"] <= last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start: long, end: long>>"), add)
+
+
+def _scanned(narrow: DataFrame, shared: Broadcast, item: str) -> DataFrame:
+    """The leaks that one automaton finds in each row of ``doc_id`` and ``text``."""
+    key = narrow.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
@@ -193,19 +237,21 @@ def find_leaks(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
                 names=["doc_id", "n_words", "n_hit", "spans", "item_ids"],
             )
 
-    narrow = df.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     found = narrow.mapInArrow(scan, f"doc_id {key}, n_words long, n_hit long, spans array<struct<start: long, end: long>>, item_ids array<string>")
     return found.withColumn("item_ids", F.col("item_ids").cast(f"array<{item}>"))
 
 
-def remove_leaks(df: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, coverage: float = 0.5) -> DataFrame:
+def remove_leaks(df: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, coverage: float = 0.5, part_words: int = 200_000) -> DataFrame:
     """``df`` without the benchmark passages in its texts, with all its columns.
 
     Each leaked passage is cut out of its text.  A row of whose words at least
     the share ``coverage`` leaked is dropped.  Null and empty texts stay as
     they are.
     """
-    shared = df.sparkSession.sparkContext.broadcast(benchmark_automaton(items, item_id, item_text, window))
+    automata = benchmark_automata(items, item_id, item_text, window, part_words)
+    if len(automata) > 1:
+        return _removed_in_parts(df, automata, text, items.schema[item_id].dataType.simpleString(), coverage)
+    shared = automata[0]
 
     @F.arrow_udf("text string, share double")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -224,6 +270,21 @@ def remove_leaks(df: DataFrame, items: DataFrame, text: str = "text", item_id: s
     return rows.select(*(F.coalesce("cut.text", f"row.`{c}`").alias(c) if c == text else f"row.`{c}`" for c in df.columns))
 
 
+def _removed_in_parts(df: DataFrame, automata: list[Broadcast], text: str, item: str, coverage: float) -> DataFrame:
+    """``remove_leaks`` for a benchmark of several automata: all leaks of a text are known before it is cut."""
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        return pa.array([_without(raw, [(span["start"], span["end"]) for span in own]) if own else None for raw, own in pairs], pa.string())
+
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*(df[c] for c in df.columns)).alias("old")), "leaking-rows")
+    found = _gathered(rows.select("row", F.col(f"old.`{text}`").cast("binary").alias("text")), automata, item)
+    kept = rows.join(found.where(F.col("n_hit") / F.greatest("n_words", F.lit(1)) < coverage), "row")
+    cleaned = F.coalesce(cut(F.col(f"old.`{text}`").cast("binary"), F.col("spans")), F.col(f"old.`{text}`"))
+    return kept.select(*(cleaned.alias(c) if c == text else F.col(f"old.`{c}`").alias(c) for c in df.columns))
+
+
 def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
     """The text without the words of the spans and what stands between them."""
     places = [match.span() for match in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]

@@ -118,6 +118,18 @@ def test_leaks_are_cut_out_and_leaked_documents_dropped(spark):
     assert {row.n_hit for row in empty.collect()} == {0} and empty.count() == len(ODD)
 
 
+def test_a_benchmark_in_parts_leaks_the_same(spark):
+    draw = random.Random(6)
+    words = lambda n: " ".join(draw.choice("abcd") for _ in range(n))
+    benchmark = spark.createDataFrame([(i, words(n)) for i, n in enumerate([3, 5, 9, 14, 40])], "item_id long, text string")
+    documents = frame(spark, [*((i, words(draw.randint(0, 60))) for i in range(20, 80)), *ODD])
+    assert len(contamination.benchmark_automata(benchmark, window=5, part_words=16)) > 3
+    leaks = lambda **parts: collections.Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.spans), frozenset(row.item_ids)) for row in contamination.find_leaks(documents, benchmark, window=5, **parts).collect())
+    assert leaks(part_words=16) == leaks()
+    kept = lambda **parts: collections.Counter(contamination.remove_leaks(documents, benchmark, window=5, coverage=0.9, **parts).collect())
+    assert kept(part_words=16) == kept()
+
+
 def test_packing_is_an_exact_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [*ODD[:6], *((10 + i, f"Document {i} " * (i * 7 % 90)) for i in range(300))]
