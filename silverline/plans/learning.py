@@ -109,13 +109,13 @@ def client_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 4) ->
 # --- Next products per client from co-purchase pairs ------------------------------------------------------
 
 
-def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001, partners: int = 20) -> DataFrame:
+def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001) -> DataFrame:
     """Top ``n`` products per client that it has not bought, scored by co-purchase confidence.
 
     A candidate ``b`` for a client who bought ``a`` scores
     ``baskets(a, b) / baskets(a)`` (how often buyers of ``a`` also take ``b``
-    in the same basket) if ``b`` is among the ``partners`` strongest of ``a``;
-    scores add up over the client's products.  Where these give fewer than
+    in the same basket); scores add up over all the client's products, because
+    a weak partner of many can be the best of all.  Where these give fewer than
     ``n`` products, the most popular ones that the client has not bought
     follow, with a score of 0.
     """
@@ -126,7 +126,6 @@ def recommend(sales: DataFrame, n: int = 5, min_support: float = 0.0001, partner
     baskets = sales.select("client_id", "sale_date", "product").distinct()
     item_baskets = baskets.groupBy(F.col("product").alias("a")).agg(F.count(F.lit(1)).alias("n_a"))
     rules = both.join(item_baskets, "a").withColumn("confidence", F.col("n_baskets") / F.col("n_a"))
-    rules = top_n_per_group(rules, ["a"], [F.col("confidence").desc(), F.col("b").asc()], partners).drop("rank")
     bought = sales.select("client_id", F.col("product").alias("a")).distinct()
     scored = (
         bought.join(rules, "a")

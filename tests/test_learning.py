@@ -49,6 +49,17 @@ def test_every_client_gets_recommendations(spark):
     assert got == {1: ["C"], 2: ["D", "C"], 3: ["D", "C"], 4: ["A", "B"], 5: ["B", "D"]}
 
 
+def test_a_weak_partner_of_several_products_is_recommended(spark):
+    # Made-up sales: A and B each sell three times with each of 25 others of their own, and twice with X.
+    import datetime as dt
+
+    baskets = [(a, f"{a}{i}") for a in "AB" for i in range(25) for _ in range(3)] + [("A", "X"), ("B", "X")] * 2
+    rows = [(c, dt.date(2025, 1, 1), p) for c, basket in enumerate(baskets, 1) for p in basket]
+    rows += [(0, dt.date(2025, 1, 1), "A"), (0, dt.date(2025, 1, 2), "B")]
+    found = learning.recommend(spark.createDataFrame(rows, "client_id long, sale_date date, product string"), n=1)
+    assert [r["product"] for r in found.where("client_id = 0").collect()] == ["X"]
+
+
 def test_propensity_covers_all_recent_users(spark, source):
     import datetime as dt
 
