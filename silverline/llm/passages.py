@@ -132,3 +132,25 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     narrow = df.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return _found(materialize(narrow, "passage-texts"), min_words).select("doc_id", "start", "end", "words", "first_id")
+
+
+def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 25, kept: str = "kept") -> DataFrame:
+    """``df`` without its repeated passages, with all its columns and rows.
+
+    The passages of ``repeated_passages`` are cut out of the texts, so the
+    earliest place of each stays.  The new column ``kept`` has ``start`` and
+    ``end`` of the pieces that are left, in characters of the original text.  A
+    text that only repeats others becomes empty.
+    """
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*(df[c] for c in df.columns)).alias("old")), "repeating-rows")
+    whole = F.col(f"old.`{text}`")
+    found = _found(rows.select("row", F.col(f"old.`{doc_id}`").alias("doc_id"), whole.alias("text")), min_words)
+    cuts = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    none = F.array().cast("array<long>")
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.coalesce("cuts.end", none))
+    ends = F.concat(F.coalesce("cuts.start", none), F.array(F.length(whole).cast("long")))
+    pieces = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda x: x["start"] < x["end"])
+    left = rows.join(cuts, "row", "left").withColumn("pieces", pieces)
+    rest = F.array_join(F.transform("pieces", lambda x: F.substring(whole, (x["start"] + 1).cast("int"), (x["end"] - x["start"]).cast("int"))), "")
+    cleaned = F.when(F.col("cuts").isNull(), whole).otherwise(rest)
+    return left.select(*(cleaned.alias(c) if c == text else F.col(f"old.`{c}`").alias(c) for c in df.columns), F.col("pieces").alias(kept))

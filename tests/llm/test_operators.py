@@ -257,3 +257,11 @@ def test_passages_equal_a_search_for_every_run_of_words(spark):
         assert len(words) == row.words and row.first_id <= row.doc_id
         got[row.doc_id] += words
     assert got == want and len(want) > 20
+
+
+def test_repeats_are_cut_out_and_the_rest_keeps_its_places(spark):
+    same = "ü one two three four five six"
+    rows = [(11, same), (12, "New: two three four five, and ünique"), (13, "new: TWO three  four end"), (14, same), *ODD[:3]]
+    found = {row.doc_id: row for row in passages.remove_repeats(frame(spark, rows), min_words=3).collect()}
+    assert {i: row.text for i, row in found.items()} == {11: same, 12: "New:  five, and ünique", 13: " end", 14: "", 1: None, 2: "", 3: " \n\t"}
+    assert all("".join(text[a:b] for a, b in found[i].kept) == (found[i].text or "") for i, text in rows if text)
