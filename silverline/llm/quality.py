@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.llm.texts import hash_share, held_out
+from silverline.sources.workspace import materialize
 
 #: A document is accepted from this score on.
 THRESHOLD = 0.3
@@ -50,10 +51,12 @@ class Ranking:
     cut: float
     spread: float
 
+    def utility(self, rows: np.ndarray) -> np.ndarray:
+        return (rows - self.mean) / self.scale @ self.weights
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1; THRESHOLD at the cut."""
-        utility = (rows - self.mean) / self.scale @ self.weights
-        shifted = (utility - self.cut) / self.spread + np.log(THRESHOLD / (1 - THRESHOLD))
+        shifted = (self.utility(rows) - self.cut) / self.spread + np.log(THRESHOLD / (1 - THRESHOLD))
         return 1 / (1 + np.exp(-np.clip(shifted, -500, 500)))
 
 
@@ -84,8 +87,9 @@ def rank(rows: np.ndarray, accepted: np.ndarray, pairs: int = 100_000, ridge: fl
 def fit(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 20_000) -> Ranking:
     """Learn from about ``sample`` labelled documents outside the held-out fifth.
 
-    The sample is fixed by the hash of the id.  Ids whose labels disagree, and
-    null ids or labels, are left out.
+    The sample is fixed by the hash of the id.  The cut is taken from all of
+    these documents, not from the sample.  Ids whose labels disagree, and null
+    ids or labels, are left out.
     """
     agreed = labels.where(~held_out(F.col(doc_id))).groupBy(F.col(doc_id).alias("labelled")).agg(F.min(label).alias("low"), F.max(label).alias("high"))
     agreed = agreed.where("low = high").select("labelled", (F.col("low") > 0).alias("accepted"))
@@ -100,7 +104,25 @@ def fit(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     found = texts.select("accepted", "text").mapInArrow(measure, "accepted boolean, features array<double>").collect()
     found.sort(key=lambda row: row.features)  # the same model whatever order tasks end in
-    return rank(np.array([row.features for row in found]).reshape(len(found), -1) if found else features([])[:0], np.array([row.accepted for row in found], bool))
+    ranking = rank(np.array([row.features for row in found]).reshape(len(found), -1) if found else features([])[:0], np.array([row.accepted for row in found], bool))
+    return ranking if share >= 1 or not ranking.weights.any() else _cut_by_all(ranking, df, agreed, doc_id, text)
+
+
+def _cut_by_all(ranking: Ranking, df: DataFrame, agreed: DataFrame, doc_id: str, text: str) -> Ranking:
+    """The ranking with its cut where the rejected share of all documents in ``agreed`` falls."""
+
+    @F.arrow_udf("double")
+    def utility(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(ranking.utility(features(batch.to_pylist())))
+
+    # Measured before the join, so that no text is sent.
+    measured = df.where(~held_out(F.col(doc_id))).select(F.col(doc_id).alias("doc_id"), utility(F.col(text).cast("binary")).alias("utility"))
+    judged = materialize(measured.join(agreed, F.col("doc_id") == F.col("labelled")).select("utility", "accepted"), "utilities")
+    count, rejected = judged.agg(F.count("*"), F.count_if(~F.col("accepted"))).first()
+    around = [(place - 0.5) / count for place in (rejected, rejected + 1)]
+    values = judged.agg(F.percentile_approx("utility", around, 100_000)).first()[0]
+    return dataclasses.replace(ranking, cut=float(np.mean(values)))
 
 
 def quality_score(ranking: Ranking, text: Column) -> Column:

@@ -160,6 +160,16 @@ def test_quality_ranking_finds_held_out_rejects(spark):
     assert quality.fit(documents, labels.where("false")).score(quality.features([b"x"]))[0] == pytest.approx(0.3)
 
 
+def test_the_quality_cut_covers_all_labelled_documents(spark):
+    draw = random.Random(8)  # made-up texts whose labels only partly follow their length
+    sizes = [draw.randint(5, 60) for _ in range(500)]
+    documents = frame(spark, [(i, " ".join(draw.choice(["ab", "cde", "f"]) for _ in range(size))) for i, size in enumerate(sizes)])
+    labels = spark.createDataFrame([(i, int(size + draw.randint(-30, 30) > 30)) for i, size in enumerate(sizes)], "doc_id long, quality int")
+    model = quality.fit(documents, labels, sample=60)
+    learnt = labels.where(~quality.held_out(F.col("doc_id")))
+    assert quality.scored(documents, model).where(F.col("score") < quality.THRESHOLD).join(learnt, "doc_id").count() == learnt.where("quality = 0").count()
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(2)  # made-up words of two letter mixes
     text = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(30))
