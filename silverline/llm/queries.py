@@ -1,7 +1,7 @@
 """The text operators applied to the tables of a folder, with compact results.
 
 Every function takes a session and the folder that holds ``documents``,
-``labels``, ``benchmark`` and ``pages`` as Parquet tables.
+``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import contamination, exact, language, packing, passages, privacy, quality, sharding, similarity, urls
+from silverline.llm import contamination, exact, infill, language, negatives, packing, passages, privacy, quality, sharding, similarity, toxicity, urls
 from silverline.llm.texts import held_out, table
 
 #: The rank file of the vocabulary that documents are packed with, in the folder named by TOKENIZER_DIR.
@@ -85,3 +85,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = privacy.find_personal_data(table(spark, folder, "documents"))
     counts = [privacy.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.KINDS]
     return found.select("doc_id", *counts, F.sha2(privacy.as_text(F.col("base")), 256).alias("base_sha256"), privacy.as_text(F.col("spans")).alias("spans"))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    found = infill.fill_in_middle(table(spark, folder, "documents"))
+    digests = [F.sha2(x, 256) for x in (F.col("output"), infill.restored(F.col("output"), F.col("form")))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digests[0].alias("output_sha256"), digests[1].alias("restored_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learnt from the table of labels."""
+    documents = table(spark, folder, "documents")
+    found = toxicity.scored(documents, toxicity.fit(documents, table(spark, folder, "labels")))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh one counts as of the next label."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
