@@ -88,32 +88,43 @@ class Grammar:
     insults: dict[str, float]
     adds: np.ndarray
 
+    @functools.cached_property
+    def weights(self) -> dict[str, float]:
+        """The weight of each entry, threats included."""
+        return {"": 0.0} | {f"{word} ": THREAT_WEIGHT for word in WORDS[THREAT].split()} | self.insults
+
     @functools.cached_property
     def finder(self) -> ahocorasick.Automaton:
-        """Finds all insults and threats in one pass."""
-        threats = {f"{word} ": THREAT_WEIGHT for word in WORDS[THREAT].split()}
-        entries: dict[str, tuple[float, float]] = {}
-        for entry, weight in (threats | self.insults).items():
-            begins, whole = entries.get(entry.rstrip(), (0.0, 0.0))
-            entries[entry.rstrip()] = (begins, weight) if entry.endswith(" ") else (weight, whole)
+        """Finds all entries in one pass; each word carries the entry that it begins and the one that it is."""
+        words: dict[str, tuple[str, str]] = {}
+        for entry in filter(None, self.weights):
+            begins, whole = words.get(entry.rstrip(), ("", ""))
+            words[entry.rstrip()] = (begins, entry) if entry.endswith(" ") else (entry, whole)
         found = ahocorasick.Automaton()
-        for entry, weights in entries.items():
-            found.add_word(entry, (len(entry), *weights))
+        for word, entries in words.items():
+            found.add_word(word, (len(word), *entries))
         found.make_automaton()
         return found
 
-    def matches(self, text: str) -> np.ndarray:
-        """The weights of all matches of a text, added up for each kind."""
-        text, sums = text.lower(), np.zeros(len(KINDS))
-        weights: dict[int, float] = {}
+    def entries(self, text: str) -> dict[int, str]:
+        """The heaviest entry of each word of a lower-cased text that has one, by its place."""
+        found: dict[int, str] = {}
         for last, (size, begins, whole) in self.finder.iter(text):
             start = last + 1 - size
             if start and text[start - 1].isalpha():
                 continue
             ends = last + 1 == len(text) or not text[last + 1].isalpha()
-            weights[start] = max(weights.get(start, 0.0), begins, whole if ends else 0.0)
+            best = max(found.get(start, ""), begins, whole if ends else "", key=self.weights.__getitem__)
+            if best:
+                found[start] = best
+        return found
+
+    def matches(self, text: str) -> np.ndarray:
+        """The weights of all matches of a text, added up for each kind."""
+        text, sums = text.lower(), np.zeros(len(KINDS))
+        weights = {place: self.weights[entry] for place, entry in self.entries(text).items()}
         done = 0
-        for place in sorted(place for place, weight in weights.items() if weight):
+        for place in sorted(weights):
             if place < done:
                 continue
             starts = [match.end() for match in CLAUSE_END.finditer(text, done, place)]
@@ -163,15 +174,36 @@ def _insults(examples: DataFrame, support: int, least: float) -> dict[str, float
     added = begun.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (sizes[True] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[False] + 1))
     found = added.where(F.col("toxic") >= support).withColumn("weight", odds).where(F.col("weight") >= least).collect()
-    # Of nested entries, the longest one that covers as many toxic texts as any; what it covers needs no entry of its own.
-    covering = {row.entry: row for row in found}
+    # Of nested entries, the one that tells most toxic texts apart, and longer ones that weigh clearly more.
     chosen: dict[str, float] = {}
-    for row in sorted(found, key=lambda row: (-row.toxic, -len(row.entry), row.entry)):
-        if not any(row.entry[:size] in chosen for size in range(3, len(row.entry))) and not any(other.startswith(row.entry) and covering[other].toxic == row.toxic for other in chosen):
+    for row in sorted(found, key=lambda row: (-row.toxic * min(row.weight, TOP), -len(row.entry), row.entry)):
+        if not any(other.startswith(row.entry) or (row.entry.startswith(other) and min(row.weight, TOP) < weight + 1) for other, weight in chosen.items()):
             chosen[row.entry] = min(row.weight, TOP)
     return chosen
 
 
+def _needed(toxic: DataFrame, grammar: Grammar) -> dict[str, float]:
+    """The insults of ``grammar`` without those that only stand beside others, as the words of copied texts do."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted(set(grammar.entries(value.lower()).values())) for value in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], names=["entries"])
+
+    texts = [row.entries for row in toxic.select("text").mapInArrow(search, "entries array<string>").collect()]
+    holders: dict[str, list[int]] = {}
+    for i, entries in enumerate(texts):
+        for entry in entries:
+            holders.setdefault(entry, []).append(i)
+    needed, explained = {}, np.zeros(len(texts))
+    for entry, weight in grammar.insults.items():
+        own = holders.get(entry, [])
+        if (explained[own] < TOP).any():
+            needed[entry] = weight
+            explained[own] += weight
+    return needed
+
+
 def fit(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 20_000, support: int = 5, least: float = 3.0) -> Grammar:
     """Learn from about ``sample`` labelled documents outside the held-out fifth.
 
@@ -186,7 +218,7 @@ def fit(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text IS NOT NULL")
     examples = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "toxic").distinct()
     examples = materialize(examples, "labelled-texts")
-    grammar = Grammar(_insults(examples, support, least), PRIOR)
+    grammar = Grammar(_needed(examples.where("toxic"), Grammar(_insults(examples, support, least), PRIOR)), PRIOR)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
