@@ -12,12 +12,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def is_json_object(line: Column) -> Column:
     """True when the whole ``line`` is one JSON object; False for other JSON values, junk and NULL.
 
-    The JSON functions stop reading after the first value, so the line is also
-    read as the only element of an array and the only member of an object:
-    text after the object, a second object or an extra brace breaks one of them.
+    The JSON functions stop reading after the first value, so the line is read
+    as the only element of an array and the only member of an object: text after
+    the object, a second object or an extra brace breaks one of them.
     """
     alone = (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1) & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}")))) == 1)
-    return F.coalesce(F.json_object_keys(line).isNotNull() & alone, F.lit(False))
+    return F.coalesce(line.rlike(r"\A[\x20\t\r\n]*\{") & alone, F.lit(False))
 
 
 def json_text_fields(line: Column, names: list[str]) -> Column:

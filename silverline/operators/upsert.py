@@ -1,81 +1,21 @@
-"""Keyed upserts as append-only deltas with a commit log, without a table format.
-
-A keyed table lives in one folder:
-
-* ``deltas/run=<id>``  the latest version of every key written by one run;
-* ``commits``          one Parquet file per committed run (its id and order).
-
-A run writes its delta (replacing any half-written attempt of the same run)
-and only then its commit record, so a run that stopped before committing is
-simply redone and a committed run is never applied twice.  Reading the table
-takes, per key, the greatest version over committed deltas under the
-table's version order.  That is a combinable ``max`` aggregate: a key with
-many versions collapses inside each task before the shuffle, and the result
-does not depend on how the input was grouped into runs.
-"""
+"""The latest version of every key."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from silverline.sources.zones import is_missing_path, write_counted
 
-COMMITS_SCHEMA = StructType([StructField("run_id", StringType()), StructField("seq", LongType())])
-
-
-def latest_per_key(df: DataFrame, key: str, version_order: list[str], columns: list[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the row greatest in ``version_order`` (then the other columns)."""
+def version(key: str, version_order: list[str], columns: list[str]) -> Column:
+    """All columns but the key as one value, greater for later versions."""
     rest = [c for c in columns if c not in version_order and c != key]
-    ranked = F.struct(*[F.col(c) for c in version_order + rest]).alias("_v")
-    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns if c != key]).select(*columns)
+    return F.struct(*[F.col(c) for c in version_order + rest])
 
 
-class KeyedTable:
-    """A table keyed by ``key`` whose rows are replaced by later versions."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, version_order: list[str], schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.version_order = version_order
-        self.schema = schema
-        self.columns = schema.fieldNames()
-
-    def committed(self) -> DataFrame:
-        """One row per committed run: its id and order."""
-        try:
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/commits")
-        except AnalysisException as err:
-            if is_missing_path(err):
-                return self.spark.createDataFrame([], COMMITS_SCHEMA)
-            raise
-
-    def last_committed_seq(self) -> int | None:
-        """Order number of the last committed run, or None before the first."""
-        row = self.committed().agg(F.max("seq").alias("m")).collect()[0]
-        return row["m"]
-
-    def merge(self, rows: DataFrame, run_id: str, seq: int) -> int:
-        """Apply one run's rows; return the keys written.  Re-running a run is harmless."""
-        delta = latest_per_key(rows.select(*self.columns), self.key, self.version_order, self.columns)
-        n = write_counted(delta, f"{self.path}/deltas/run={run_id}")
-        commit = self.spark.createDataFrame([(run_id, seq)], COMMITS_SCHEMA)
-        commit.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/run={run_id}")
-        return n
+def latest_per_key(df: DataFrame, key: str, version_order: list[str], columns: list[str]) -> DataFrame:
+    """One row per non-NULL ``key``: the row greatest in ``version_order`` (then the other columns).
 
-    def current(self) -> DataFrame:
-        """The table now: the latest version of each key over committed runs."""
-        runs = self.committed().select("run_id")
-        schema = StructType(list(self.schema.fields) + [StructField("run", StringType())])
-        try:
-            deltas = self.spark.read.schema(schema).parquet(f"{self.path}/deltas")
-        except AnalysisException as err:
-            if is_missing_path(err):
-                return self.spark.createDataFrame([], self.schema)
-            raise
-        committed = deltas.join(F.broadcast(runs.withColumnRenamed("run_id", "run")), "run", "left_semi")
-        return latest_per_key(committed, self.key, self.version_order, self.columns)
+    A key with many versions collapses within each task before the shuffle.
+    """
+    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(version(key, version_order, columns)).alias("_v"))
+    return best.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns])

@@ -39,7 +39,8 @@ def health(zones: Zones, batch_id: str) -> DataFrame:
     """Valid, quarantined and total rows with the health percentage, per dataset."""
     out = None
     for dataset, (s_schema, q_schema) in JUDGED.items():
-        valid = zones.read_or_empty(SILVER, dataset, s_schema).agg(F.count(F.lit(1)).alias("n_valid"))
+        silver = sales_plan.silver_sales(zones) if dataset == "sales" else zones.read_or_empty(SILVER, dataset, s_schema)
+        valid = silver.agg(F.count(F.lit(1)).alias("n_valid"))
         rejected = zones.read_batch(QUARANTINE, dataset, q_schema, batch_id).agg(F.count(F.lit(1))).scalar()
         row = valid.select(F.lit(dataset).alias("dataset"), "n_valid", rejected.alias("n_quarantined"))
         out = row if out is None else out.unionByName(row)

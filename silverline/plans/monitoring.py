@@ -1,8 +1,8 @@
-"""Monitoring reports: where the sales concentrate and how reject rates move over landing days."""
+"""Monitoring reports: where the sales concentrate, how reject rates move over landing days, and which files never came."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.numeric import percent
@@ -14,6 +14,7 @@ from silverline.plans import logs as logs_plan
 from silverline.plans import sales as sales_plan
 from silverline.plans.profiling import judged_sources
 from silverline.plans.reference_sql import sql_percent
+from silverline.sources import landing
 
 
 def concentration(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -47,6 +48,44 @@ def daily_reject_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reject_rate_per_day(judged_sources(spark, source_dir))
 
 
+FILE_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def missing_days(files: DataFrame) -> DataFrame:
+    """Longest runs of days without a file, per ``dataset`` and series, from the distinct ``src_file`` names of ``files``.
+
+    A series is a file name with its day replaced by ``*``; it should have a
+    file on every day from its first to its last.  Names without a real date are
+    skipped.  Only one row per series and day is put in order.
+    """
+    day = F.regexp_extract("src_file", FILE_DAY, 0)
+    dated = files.select("dataset", F.when(day != "", F.replace("src_file", day, F.lit("*"))).alias("series"), day.try_cast("date").alias("day"))
+    days = dated.where("series IS NOT NULL AND day IS NOT NULL").distinct()
+    before = F.lag("day").over(Window.partitionBy("dataset", "series").orderBy("day"))
+    gaps = days.withColumn("before", before).withColumn("n_days", F.date_diff("day", "before") - 1).where("n_days > 0")
+    return gaps.select("dataset", "series", F.date_add("before", 1).alias("first_missing"), F.date_sub("day", 1).alias("last_missing"), "n_days")
+
+
+def delivery_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a source that delivers daily has no landing file."""
+    tables = {"sales": landing.SALES, "events": landing.EVENTS, "logs": landing.LOGS}
+    files = [landing.read_landed(spark, source_dir, t).select(F.lit(d).alias("dataset"), "src_file").distinct() for d, t in tables.items()]
+    return missing_days(files[0].unionByName(files[1]).unionByName(files[2]))
+
+
+# Days that no file of a series has, grouped into runs.
+DELIVERY_GAPS_SQL = """
+WITH f AS (
+  SELECT DISTINCT dataset, replace(src_file, d, '*') AS series, TRY_CAST(d AS DATE) AS day FROM (
+    SELECT *, regexp_extract(src_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS d FROM (
+      SELECT 'sales' AS dataset, src_file FROM sale_records UNION ALL SELECT 'events', src_file FROM event_lines UNION ALL SELECT 'logs', src_file FROM log_lines))
+  WHERE TRY_CAST(d AS DATE) IS NOT NULL),
+missing AS (
+  SELECT dataset, series, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM f GROUP BY dataset, series EXCEPT SELECT * FROM f)
+SELECT dataset, series, min(day) AS first_missing, max(day) AS last_missing, CAST(count(*) AS INTEGER) AS n_days
+FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY dataset, series ORDER BY day) AS INTEGER) AS run FROM missing) GROUP BY dataset, series, run
+"""
+
 # Clients with at least 1% of valid sales rows.
 HOT_CLIENTS_SQL = (
     "SELECT client_id, n_sales, " + sql_percent("n_sales", "(SELECT count(*) FROM (" + sales_plan.VALID_SALES_SQL + ") v)", 2)

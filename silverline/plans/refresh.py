@@ -14,7 +14,6 @@ import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,9 +22,9 @@ from silverline.plans import events as events_plan
 from silverline.plans import gold
 from silverline.plans import logs as logs_plan
 from silverline.plans import sales as sales_plan
-from silverline.sources import bronze, landing
+from silverline.sources import bronze, landing, raw_files
 from silverline.sources.workspace import fresh_folder
-from silverline.sources.zones import BRONZE, GOLD, QUARANTINE, SILVER, Zones, is_missing_path
+from silverline.sources.zones import BRONZE, GOLD, QUARANTINE, SILVER, Zones, path_exists
 
 DATASETS = ["sales", "events", "logs", "clients"]
 GOLD_TABLES = ["revenue_by_product", "revenue_by_country", "daily_sales", "log_level_counts"]
@@ -45,23 +44,14 @@ ZONE_COUNTS_SCHEMA = StructType(
 )
 
 
-def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet source, or None when it does not exist; other errors propagate."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return None
-        raise
+def landed_locations(source_dir: str) -> dict[str, str]:
+    """Where each dataset's landed table is if all are in one folder."""
+    return {dataset: landing.table_path(source_dir, table) for dataset, table in LANDED_TABLES.items()}
 
 
-def landed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame | None]:
-    """The four landed inputs; logs are optional and None when absent."""
-    out = {}
-    for dataset, table in LANDED_TABLES.items():
-        path = landing.table_path(source_dir, table)
-        out[dataset] = read_optional(spark, path) if dataset == "logs" else spark.read.parquet(path)
-    return out
+def landed_sources(spark: SparkSession, locations: dict[str, str]) -> dict[str, DataFrame | None]:
+    """The landed table of each dataset; logs are optional and None when absent."""
+    return {d: None if d == "logs" and not path_exists(spark, path) else spark.read.parquet(path) for d, path in locations.items()}
 
 
 def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -91,7 +81,7 @@ def clean_all(spark: SparkSession, sources: dict[str, DataFrame | None], zones:
 
 def build_gold(spark: SparkSession, zones: Zones) -> DataFrame:
     """Write the four Gold tables from Silver; missing Silver logs give an empty log table."""
-    sales = zones.read(SILVER, "sales", sales_plan.SILVER_SCHEMA)
+    sales = sales_plan.silver_sales(zones)
     clients = zones.read(SILVER, "clients", clients_plan.SCHEMA)
     logs = zones.read_or_empty(SILVER, "logs", logs_plan.SILVER_SCHEMA)
     n = run_concurrently(
@@ -105,16 +95,10 @@ def build_gold(spark: SparkSession, zones: Zones) -> DataFrame:
     return spark.createDataFrame([(t, n[t]) for t in GOLD_TABLES], GOLD_COUNTS_SCHEMA)
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str, batch_id: str) -> DataFrame:
-    """Land, clean and aggregate one batch under zone ``root``; rows written per zone table."""
-    zones = Zones(spark, root)
-    sources = landed_sources(spark, source_dir)
-    landed_counts = run_concurrently(
-        {d: (lambda d=d: bronze.land(zones, d, sources[d])) for d in DATASETS if sources.get(d) is not None}
-    )
+def refresh_from_bronze(spark: SparkSession, zones: Zones, landed_counts: dict[str, int], batch_id: str) -> DataFrame:
+    """Clean and aggregate what Bronze holds; rows written per zone table, Bronze included."""
     rows = [(BRONZE, d, landed_counts[d]) for d in DATASETS if d in landed_counts]
-    landed = {d: zones.read(BRONZE, d) for d in DATASETS if sources.get(d) is not None}
-    landed.setdefault("logs", None)
+    landed = {d: zones.read(BRONZE, d) for d in landed_counts}
     cleaned = {r["dataset"]: r for r in clean_all(spark, landed, zones, batch_id).collect()}
     for dataset in DATASETS:
         rows.append((SILVER, dataset, cleaned[dataset]["n_valid"]))
@@ -125,22 +109,54 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, batch_id: str)
     return spark.createDataFrame(rows, ZONE_COUNTS_SCHEMA)
 
 
+def land_all(zones: Zones, sources: dict[str, DataFrame | None]) -> dict[str, int]:
+    """Replace the Bronze copy of every source that is there; rows landed per dataset."""
+    return run_concurrently({d: (lambda d=d: bronze.land(zones, d, sources[d])) for d in sources if sources[d] is not None})
+
+
+def full_refresh(spark: SparkSession, locations: dict[str, str], root: str, batch_id: str) -> DataFrame:
+    """Land, clean and aggregate one batch under zone ``root``; rows written per zone table.
+
+    ``locations`` names the landed Parquet table of each dataset; that of the
+    logs may be absent.
+    """
+    zones = Zones(spark, root)
+    return refresh_from_bronze(spark, zones, land_all(zones, landed_sources(spark, locations)), batch_id)
+
+
+def refresh_from_files(spark: SparkSession, sales: str, events: str, logs: str, root: str, batch_id: str) -> DataFrame:
+    """Land raw files, then clean and aggregate one batch under zone ``root``; rows written per zone table.
+
+    ``sales`` is a folder of CSV files, ``events`` one of JSON Lines and ``logs``
+    one of text files; the last may be absent.  Clients are read from Bronze,
+    where the database snapshot (:mod:`silverline.plans.ingest`) has left them.
+    """
+    zones = Zones(spark, root)
+    n_clients = zones.read(BRONZE, "clients").count()
+    sources = {
+        "sales": raw_files.read_sales_files(spark, sales),
+        "events": raw_files.read_line_files(spark, events),
+        "logs": raw_files.read_line_files(spark, logs) if path_exists(spark, logs) else None,
+    }
+    return refresh_from_bronze(spark, zones, land_all(zones, sources) | {"clients": n_clients}, batch_id)
+
+
 def clean_all_sources(spark: SparkSession, source_dir: str, batch_id: str = "b0") -> DataFrame:
     """Run the cleaning job for one batch into a fresh zone root; counts per dataset."""
     zones = Zones(spark, fresh_folder(spark, "clean-all"))
-    return clean_all(spark, landed_sources(spark, source_dir), zones, batch_id)
+    return clean_all(spark, landed_sources(spark, landed_locations(source_dir)), zones, batch_id)
 
 
 def build_gold_tables(spark: SparkSession, source_dir: str, batch_id: str = "b0") -> DataFrame:
     """Clean one batch, then build all Gold tables from its Silver; rows per Gold table."""
     zones = Zones(spark, fresh_folder(spark, "build-gold"))
-    clean_all(spark, landed_sources(spark, source_dir), zones, batch_id)
+    clean_all(spark, landed_sources(spark, landed_locations(source_dir)), zones, batch_id)
     return build_gold(spark, zones)
 
 
 def full_refresh_counts(spark: SparkSession, source_dir: str, batch_id: str = "b0") -> DataFrame:
     """One full refresh into a fresh zone root; rows written per zone and table."""
-    return full_refresh(spark, source_dir, fresh_folder(spark, "full-refresh"), batch_id)
+    return full_refresh(spark, landed_locations(source_dir), fresh_folder(spark, "full-refresh"), batch_id)
 
 
 def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +169,7 @@ def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaned_zones(spark: SparkSession, source_dir: str, batch_id: str, label: str) -> Zones:
     """A fresh zone root holding one cleaning run of ``batch_id``."""
     zones = Zones(spark, fresh_folder(spark, label))
-    clean_all(spark, landed_sources(spark, source_dir), zones, batch_id)
+    clean_all(spark, landed_sources(spark, landed_locations(source_dir)), zones, batch_id)
     return zones
 
 
@@ -222,13 +238,25 @@ def main(argv: list[str] | None = None) -> int:
     from silverline.session import build_session
 
     p = argparse.ArgumentParser(description="Land, clean and aggregate one batch.")
-    p.add_argument("--source-dir", required=True, help="folder holding the landed tables")
+    p.add_argument("--source-dir", help="folder holding all landed tables; or name each one:")
+    for dataset in DATASETS:
+        p.add_argument(f"--{dataset}", help=f"location of the {dataset}")
+    p.add_argument("--raw-files", action="store_true", help="the locations hold CSV, JSON Lines and log files; clients are taken from Bronze")
     p.add_argument("--root", required=True, help="zone root for Bronze, Silver, Quarantine and Gold")
     p.add_argument("--batch-id", required=True)
     a = p.parse_args(argv)
+    named = {dataset: getattr(a, dataset) for dataset in DATASETS if getattr(a, dataset)}
+    locations = named if a.raw_files else (landed_locations(a.source_dir) if a.source_dir else {}) | named
+    absent = set(DATASETS[:3] if a.raw_files else DATASETS) - set(locations)
+    if absent:
+        p.error(f"no location for {', '.join(sorted(absent))}")
     spark = build_session("silverline-full-refresh")
     try:
-        full_refresh(spark, a.source_dir, a.root, a.batch_id).show(50, truncate=False)
+        if a.raw_files:
+            counts = refresh_from_files(spark, locations["sales"], locations["events"], locations["logs"], a.root, a.batch_id)
+        else:
+            counts = full_refresh(spark, locations, a.root, a.batch_id)
+        counts.show(50, truncate=False)
         return 0
     except Exception as err:  # a failed stage stops the run with a non-zero status
         print(f"full refresh failed: {type(err).__name__}: {err}", file=sys.stderr)

@@ -62,6 +62,11 @@ QUARANTINE_SCHEMA = with_batch_column(
     )
 )
 QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.fieldNames()
+#: The part of Silver sales that was repaired after quarantine.
+RECOVERED = "sales_recovered"
+RECOVERED_SCHEMA = with_batch_column(
+    StructType([*SILVER_SCHEMA.fields, StructField("repaired_rules", ArrayType(StringType())), StructField("quarantine_state", StringType())])
+)
 
 
 def read_values(raw: DataFrame) -> DataFrame:
@@ -127,6 +132,14 @@ def load_valid_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_sales(landing.read_sales(spark, source_dir))
 
 
+def silver_sales(zones: Zones) -> DataFrame:
+    """All of Silver sales: the rows that were valid as they landed and those repaired since."""
+    landed = zones.read(SILVER, "sales", SILVER_SCHEMA)
+    if not zones.exists(SILVER, RECOVERED):
+        return landed
+    return landed.unionByName(zones.read(SILVER, RECOVERED, RECOVERED_SCHEMA).select(*SILVER_SCHEMA.fieldNames()))
+
+
 def clean_sales(raw: DataFrame, zones: Zones, batch_id: str, stop_after_quarantine: bool = False) -> dict:
     """Write the batch's sales quarantine, then Silver sales; return row counts.
 
@@ -138,6 +151,8 @@ def clean_sales(raw: DataFrame, zones: Zones, batch_id: str, stop_after_quaranti
     n_rejected = zones.write_batch(quarantine_from_judged(judged, batch_id), QUARANTINE, "sales", batch_id)
     if stop_after_quarantine:
         return {"n_quarantined": n_rejected}
+    if zones.exists(SILVER, RECOVERED):  # the quarantine holds those rows again
+        zones.write(zones.spark.createDataFrame([], RECOVERED_SCHEMA), SILVER, RECOVERED, ["batch_id"])
     n_valid = zones.write(silver_from_judged(judged), SILVER, "sales")
     return {"n_input": n_valid + n_rejected, "n_valid": n_valid, "n_quarantined": n_rejected}
 

@@ -1,22 +1,16 @@
-"""How zone tables are stored: replacement, batch-keyed quarantine, retries, dedup, upserts, layout."""
+"""How zone tables are stored: replacement, batch-keyed quarantine, retries, dedup, layout."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from silverline.functions.times import utc_wall_clock
-from silverline.operators.quality import valid_rows
-from silverline.operators.upsert import KeyedTable
 from silverline.plans import clients as clients_plan
 from silverline.plans import sales as sales_plan
 from silverline.sources import landing
 from silverline.sources.workspace import fresh_folder
-from silverline.sources.zones import QUARANTINE, SILVER, Zones, is_missing_path
+from silverline.sources.zones import QUARANTINE, SILVER, Zones
 
 
 def parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,75 +57,6 @@ def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_sales(sales_plan.load_valid_sales(spark, source_dir))
 
 
-UPSERT_SCHEMA = StructType(list(sales_plan.SILVER_SCHEMA.fields) + [StructField("landed_at", TimestampType())])
-UPSERT_VERSION_ORDER = ["landed_at", "src_file", "total", "quantity", "product", "sale_date", "client_id"]
-
-
-def sales_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed Silver sales table at ``path``, latest version per transaction id."""
-    schema = StructType(list(UPSERT_SCHEMA.fields) + [StructField("src_file", StringType())])
-    return KeyedTable(spark, path, "transaction_id", UPSERT_VERSION_ORDER, schema)
-
-
-def landing_day(c: str = "landed_at"):
-    """The UTC calendar day of a landing instant."""
-    return F.to_date(utc_wall_clock(F.col(c)))
-
-
-def merged_days(spark: SparkSession, path: str) -> dict[dt.date, int]:
-    """Landing days that committed runs have merged, with the number of rows each had then."""
-    runs = sales_table(spark, path).committed().select(F.col("run_id").alias("run"))
-    try:
-        days = spark.read.schema("day date, n_rows long, run string").parquet(f"{path}/days")
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return {}
-        raise
-    return {row.day: row.n_rows for row in days.join(runs, "run").groupBy("day").agg(F.max("n_rows").alias("n_rows")).collect()}
-
-
-def merge_landing_days(spark: SparkSession, raw: DataFrame, path: str, days_per_run: int = 183) -> DataFrame:
-    """Merge landed sales into the keyed Silver table at ``path``, landing days in order.
-
-    Every landing day that no committed run has merged is taken, and so is a
-    merged day that has more rows now; merging a day again is harmless,
-    because the latest version of each key wins.  Up to ``days_per_run`` days
-    make a run.  Each run first writes its invalid rows to a quarantine
-    partitioned by landing day (replacing those days), then its delta, then
-    which days it holds; a run that stopped before its commit is redone.
-    Returns the current table.
-    """
-    table = sales_table(spark, path)
-    done = merged_days(spark, path)
-    landed = {row.day: row["count"] for row in raw.groupBy(landing_day().alias("day")).count().collect()}
-    days = sorted(day for day, n_rows in landed.items() if day and n_rows > done.get(day, 0))
-    last = table.last_committed_seq()
-    for seq, start in enumerate(range(0, len(days), days_per_run), 0 if last is None else last + 1):
-        run_days = days[start : start + days_per_run]
-        # The range reaches the Parquet statistics; the list leaves out days within it that are merged already.
-        low, high = (dt.datetime.combine(day, dt.time(), dt.timezone.utc).timestamp() for day in (run_days[0], run_days[-1] + dt.timedelta(days=1)))
-        in_run = (F.col("landed_at") >= F.timestamp_seconds(F.lit(int(low)))) & (F.col("landed_at") < F.timestamp_seconds(F.lit(int(high))))
-        run = sales_plan.judge_sales(raw.where(in_run & landing_day().isin(run_days)))
-        rejected = sales_plan.quarantine_from_judged(run, f"run-{seq:05d}").withColumn("landed_day", landing_day())
-        (
-            rejected.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("landed_day")
-            .parquet(f"{path}/quarantine")
-        )
-        counted = spark.createDataFrame([(day, landed[day]) for day in run_days], "day date, n_rows long")
-        counted.coalesce(1).write.mode("overwrite").parquet(f"{path}/days/run={seq:05d}")
-        versions = valid_rows(run).select(*sales_plan.silver_columns(), "landed_at", "src_file")
-        table.merge(versions, f"{seq:05d}", seq)
-    return table.current().select(*UPSERT_SCHEMA.fieldNames())
-
-
-def sales_upsert_by_id(spark: SparkSession, source_dir: str, days_per_run: int = 183) -> DataFrame:
-    """Merge all landed sales by landing day into a fresh keyed table; latest valid version per id."""
-    path = fresh_folder(spark, "sales-upsert")
-    return merge_landing_days(spark, landing.read_sales(spark, source_dir), path, days_per_run)
-
-
 MONTH_LAYOUT_SCHEMA = StructType(list(sales_plan.SILVER_SCHEMA.fields) + [StructField("month", StringType())])
 
 
@@ -186,17 +111,6 @@ SALES_BATCH_RETRY_SQL = (
 # Distinct valid sales rows.
 SALES_DEDUP_SQL = "SELECT DISTINCT * FROM " + V + " s"
 
-# Latest valid version per transaction id.
-SALES_UPSERT_BY_ID_SQL = (
-    "SELECT transaction_id, sale_date, client_id, product, price, quantity, total, landed_at FROM ("
-    "SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC, src_file DESC, total DESC, "
-    "quantity DESC, product DESC, sale_date DESC, client_id DESC) AS rn FROM ("
-    "SELECT v_transaction_id AS transaction_id, CAST(v_sale_ts AS DATE) AS sale_date, v_client_id AS client_id, "
-    "product, v_price AS price, v_quantity AS quantity, CAST(v_price * v_quantity AS DECIMAL(23,2)) AS total, "
-    "landed_at, src_file FROM (" + sales_plan.JUDGED_SALES_SQL + ") j WHERE len(failed_rules) = 0) v "
-    "WHERE transaction_id IS NOT NULL) r WHERE rn = 1"
-)
-
 # Rows and revenue per sale month.
 SALES_PARTITIONED_WRITE_SQL = (
     "SELECT strftime(sale_date, '%Y-%m') AS month, count(*) AS n_rows, CAST(sum(total) AS DECIMAL(38,2)) AS revenue "

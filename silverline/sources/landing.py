@@ -2,7 +2,8 @@
 
 ``sale_records``, ``event_lines`` and ``log_lines`` hold source-file content
 with the file name and its UTC arrival time; ``client_master`` is a snapshot
-of the shop database's clients table.  Nothing in them is cleaned.
+of the shop database's clients table, ``client_snapshots`` that table on
+several days.  Nothing in them is cleaned.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ SALES = "sale_records"
 EVENTS = "event_lines"
 LOGS = "log_lines"
 CLIENTS = "client_master"
+CLIENT_SNAPSHOTS = "client_snapshots"
 
 SALE_FIELDS = ["transaction_id", "sale_date", "client_id", "product", "price", "quantity"]
 
@@ -45,3 +47,8 @@ def read_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clients snapshot."""
     return read_landed(spark, source_dir, CLIENTS)
+
+
+def read_client_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dated snapshots of the clients table."""
+    return read_landed(spark, source_dir, CLIENT_SNAPSHOTS)

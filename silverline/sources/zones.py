@@ -10,7 +10,6 @@ rejects still empties it).  Writes report the rows written through an
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,10 +30,10 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get.get("n", 0) or 0)
 
 
-def is_missing_path(err: AnalysisException) -> bool:
-    """True when ``err`` reports a path that does not exist."""
-    cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-    return (cond() if cond else None) == "PATH_NOT_FOUND"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``, on any filesystem that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
 
 
 class Zones:
@@ -64,14 +63,13 @@ class Zones:
             reader = reader.schema(schema)
         return reader.parquet(self.path(zone, name))
 
+    def exists(self, zone: str, name: str) -> bool:
+        """True if table ``zone/name`` has been written."""
+        return path_exists(self.spark, self.path(zone, name))
+
     def read_or_empty(self, zone: str, name: str, schema: StructType) -> DataFrame:
         """Read a table, treating a missing table as an empty one; other errors propagate."""
-        try:
-            return self.read(zone, name, schema)
-        except AnalysisException as err:
-            if is_missing_path(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self.read(zone, name, schema) if self.exists(zone, name) else self.spark.createDataFrame([], schema)
 
     def read_batches(self, zone: str, name: str, schema: StructType) -> DataFrame:
         """All batches of a batch-keyed table; ``schema`` must end with ``batch_id`` STRING."""

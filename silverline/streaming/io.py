@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from silverline.sources.zones import is_missing_path
+from silverline.sources.zones import path_exists
 
 
 def landed_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,9 +40,4 @@ def foreach_epoch(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
 def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All micro-batch outputs under ``path`` with their ``epoch``; empty if none were written."""
     full = StructType(list(schema.fields) + [StructField("epoch", LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return spark.createDataFrame([], full)
-        raise
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["sale_records", "event_lines", "log_lines", "client_master"]
+TABLES = ["sale_records", "event_lines", "log_lines", "client_master", "client_snapshots"]
 
 
 def duck_connect(source_dir: str):

@@ -27,8 +27,8 @@ def test_matches_sql(spark, data_root, folder, name, query, sql):
 def test_rerun_of_a_batch_changes_nothing(spark, data_root, tmp_path):
     source = os.path.join(data_root, "sf0.001")
     root = str(tmp_path / "zones")
-    first = sorted(refresh.full_refresh(spark, source, root, "b7").collect())
-    second = sorted(refresh.full_refresh(spark, source, root, "b7").collect())
+    first = sorted(refresh.full_refresh(spark, refresh.landed_locations(source), root, "b7").collect())
+    second = sorted(refresh.full_refresh(spark, refresh.landed_locations(source), root, "b7").collect())
     assert first == second
     from silverline.plans import sales as sales_plan
     from silverline.sources.zones import QUARANTINE, Zones
@@ -42,7 +42,7 @@ def test_absent_log_source_gives_empty_log_tables(spark, data_root, tmp_path):
     from silverline.sources.zones import Zones
 
     source = os.path.join(data_root, "sf0.001")
-    sources = refresh.landed_sources(spark, source)
+    sources = refresh.landed_sources(spark, refresh.landed_locations(source))
     sources["logs"] = None
     zones = Zones(spark, str(tmp_path / "z"))
     counts = {r["dataset"]: r for r in refresh.clean_all(spark, sources, zones, "b1").collect()}

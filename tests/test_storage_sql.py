@@ -16,7 +16,6 @@ CASES = [
     ("quarantine_append", storage.quarantine_append, storage.QUARANTINE_APPEND_SQL),
     ("sales_batch_retry", storage.sales_batch_retry, storage.SALES_BATCH_RETRY_SQL),
     ("sales_dedup", storage.sales_dedup, storage.SALES_DEDUP_SQL),
-    ("sales_upsert_by_id", storage.sales_upsert_by_id, storage.SALES_UPSERT_BY_ID_SQL),
     ("sales_partitioned_write", storage.sales_partitioned_write, storage.SALES_PARTITIONED_WRITE_SQL),
 ]
 
@@ -28,16 +27,6 @@ def test_matches_sql(spark, data_root, folder, name, query, sql):
     assert_same(query(spark, source), source, sql)
 
 
-def test_upsert_independent_of_run_grouping_and_restart(spark, data_root, tmp_path):
-    source = os.path.join(data_root, "sf0.001")
-    raw = spark.read.parquet(os.path.join(source, "sale_records.parquet"))
-    one_run = sorted(storage.merge_landing_days(spark, raw, str(tmp_path / "a"), days_per_run=10_000).collect())
-    weekly = sorted(storage.merge_landing_days(spark, raw, str(tmp_path / "b"), days_per_run=45).collect())
-    assert one_run == weekly
-    again = sorted(storage.merge_landing_days(spark, raw, str(tmp_path / "b"), days_per_run=45).collect())
-    assert again == weekly
-
-
 def test_rewriting_a_month_replaces_only_that_month(spark, data_root, tmp_path):
     source = os.path.join(data_root, "sf0.001")
     sales = sales_plan.load_valid_sales(spark, source)
@@ -67,24 +56,3 @@ def test_retry_with_no_rejects_empties_its_batch(spark, data_root, tmp_path):
     stored = zones.read_batches(QUARANTINE, "sales", sales_plan.QUARANTINE_SCHEMA)
     counts = {r["batch_id"]: r["count"] for r in stored.groupBy("batch_id").count().collect()}
     assert counts.get("b1", 0) == 0 and counts["b2"] > 0
-
-
-def test_uncommitted_delta_is_ignored(spark, data_root, tmp_path):
-    import datetime as dt
-    import decimal
-
-    source = os.path.join(data_root, "sf0.001")
-    raw = spark.read.parquet(os.path.join(source, "sale_records.parquet"))
-    path = str(tmp_path / "keyed")
-    before = sorted(storage.merge_landing_days(spark, raw, path, days_per_run=400).collect())
-    some_id = before[0]["transaction_id"]
-    # A made-up newer version of one sale, left in a delta folder by a run that never committed.
-    table = storage.sales_table(spark, path)
-    bogus = spark.createDataFrame(
-        [(some_id, dt.date(2030, 1, 1), 1, "bogus", decimal.Decimal("1.00"), 1, decimal.Decimal("1.00"),
-          dt.datetime(2030, 1, 1), "never/committed.csv")],
-        table.schema,
-    )
-    bogus.write.parquet(f"{path}/deltas/run=99999")
-    after = sorted(table.current().select(*storage.UPSERT_SCHEMA.fieldNames()).collect())
-    assert after == before
