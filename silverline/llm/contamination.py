@@ -266,7 +266,9 @@ def remove_leaks(df: DataFrame, items: DataFrame, text: str = "text", item_id: s
                     cleaned.append(_without(raw, spans) if spans else None)
             yield pa.StructArray.from_arrays([pa.array(cleaned, pa.string()), pa.array(shares, pa.float64())], names=["text", "share"])
 
-    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), cut(df[text].cast("binary")).alias("cut")).where(F.col("cut.share") < coverage)
+    # Spark would move a deterministic function below the filter as well, and search every text twice.
+    found = cut.asNondeterministic()(df[text].cast("binary"))
+    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), found.alias("cut")).where(F.col("cut.share") < coverage)
     return rows.select(*(F.coalesce("cut.text", f"row.`{c}`").alias(c) if c == text else f"row.`{c}`" for c in df.columns))
 
 

@@ -83,8 +83,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document, and a digest of the base spans."""
     found = privacy.find_personal_data(table(spark, folder, "documents"))
-    counts = [privacy.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.KINDS]
-    return found.select("doc_id", *counts, F.sha2(privacy.as_text(F.col("base")), 256).alias("base_sha256"), privacy.as_text(F.col("spans")).alias("spans"))
+    counts = [privacy.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.BASE]
+    digest = F.sha2(privacy.as_text(F.col("base")), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), privacy.as_text(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:

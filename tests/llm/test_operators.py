@@ -206,6 +206,26 @@ def test_local_phone_numbers_are_added(spark):
     assert [spans[i] for i in range(60, 180)] == [("", "")] * 120
 
 
+def test_base_spans_of_many_and_long_matches(spark):
+    """Against plain patterns, on made-up texts with more matches than are worked out together."""
+    draw = random.Random(9)
+    parts = ["a.b@c.de", "x@y", "10.0.0.1", "1.2.3.999", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999", "+12", "7", "é,", "ü@b.c.d"]
+    texts = [" ".join(draw.choice(parts) for _ in range(size)) for size in (0, 1, 40, 255, 256, 257, 3000)] + ["a@b" + ".c" * 100_000]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def passes(kind, hit):
+        digits = [int(x) for x in re.sub("[^0-9]", "", hit)]
+        luhn = sum(sum(divmod(x * (1 + i % 2), 10)) for i, x in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": all(int(x) <= 255 for x in hit.split(".")) if kind == "ip" else None, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+
+    want = {}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end(), kind) for k, (kind, pattern) in enumerate(patterns.items()) for m in re.finditer(pattern, text) if passes(kind, m.group())]
+        want[i] = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+    found = privacy.find_personal_data(frame(spark, enumerate(texts)))
+    assert {row.doc_id: row.x for row in found.select("doc_id", privacy.as_text("base").alias("x")).collect()} == want
+
+
 def test_longest_url_rule_wins_and_the_models_judge_the_rest(spark):
     rows = [f"http://w{i}.good.com/page{i}" for i in range(30)] + [f"http://x{i}.spam.net/buy-{i}" for i in range(30)]
     odd = [None, "no address", "HTTP://WWW.Good.com", "http://spam.net/ok/1?x=/buy", "http://notspam.org/buy-77", "http://w5.good.org/page4"]
