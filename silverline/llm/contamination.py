@@ -268,7 +268,7 @@ def remove_leaks(df: DataFrame, items: DataFrame, text: str = "text", item_id: s
 
     # Spark would move a deterministic function below the filter as well, and search every text twice.
     found = cut.asNondeterministic()(df[text].cast("binary"))
-    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), found.alias("cut")).where(F.col("cut.share") < coverage)
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), found.alias("cut")).where(F.col("cut.share") < coverage)
     return rows.select(*(F.coalesce("cut.text", f"row.`{c}`").alias(c) if c == text else f"row.`{c}`" for c in df.columns))
 
 
@@ -280,7 +280,7 @@ def _removed_in_parts(df: DataFrame, automata: list[Broadcast], text: str, item:
         pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
         return pa.array([_without(raw, [(span["start"], span["end"]) for span in own]) if own else None for raw, own in pairs], pa.string())
 
-    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*(df[c] for c in df.columns)).alias("old")), "leaking-rows")
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("old")), "leaking-rows")
     found = _gathered(rows.select("row", F.col(f"old.`{text}`").cast("binary").alias("text")), automata, item)
     kept = rows.join(found.where(F.col("n_hit") / F.greatest("n_words", F.lit(1)) < coverage), "row")
     cleaned = F.coalesce(cut(F.col(f"old.`{text}`").cast("binary"), F.col("spans")), F.col(f"old.`{text}`"))

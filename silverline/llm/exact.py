@@ -85,7 +85,7 @@ def drop_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
 
     Only rows whose text may repeat are shuffled with their text.
     """
-    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest"))
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest"))
     digests = materialize(rows.select("doc_id", "digest"), "text-digests")
     repeats = bloom_filter(digests, times=2)
     keepers = probe(digests, repeats).where("repeated").groupBy("digest").agg(F.min("doc_id").alias("keep_id"))

@@ -142,7 +142,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     ``end`` of the pieces that are left, in characters of the original text.  A
     text that only repeats others becomes empty.
     """
-    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*(df[c] for c in df.columns)).alias("old")), "repeating-rows")
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("old")), "repeating-rows")
     whole = F.col(f"old.`{text}`")
     found = _found(rows.select("row", F.col(f"old.`{doc_id}`").alias("doc_id"), whole.alias("text")), min_words)
     cuts = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))

@@ -307,7 +307,7 @@ def drop_similar(df: DataFrame, doc_id: str = "doc_id", text: str = "text", word
     """
     groups = similar_groups(df, doc_id, text, words, percent)
     dropped = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("digest")).distinct(), "similar")
-    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.col(doc_id).cast("long").alias("digest"))
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), F.col(doc_id).cast("long").alias("digest"))
     probed = probe(rows, bloom_filter(dropped))
     kept = probed.where("repeated").join(dropped.hint("shuffle_hash"), "digest", "left_anti")
     return probed.where("NOT repeated").select("row.*").unionByName(kept.select("row.*"))

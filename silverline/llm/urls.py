@@ -96,7 +96,7 @@ def judge_urls(df: DataFrame, allow: list[str], block: list[str], url: str = "ur
     host, path = host_and_path(df[url])
     rule = longest_rule(F.col("host"), F.col("path"), [*allow, *block])
     verdict = F.when(F.col("rule").isin(allow), "allow").when(F.col("rule").isin(block), "block")
-    parsed = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), host.alias("host"), path.alias("path"))
+    parsed = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), host.alias("host"), path.alias("path"))
     ruled = parsed.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("address", F.concat("host", "path"))
     addresses = materialize(ruled.groupBy("address", "verdict").agg(F.count("*").alias("urls")), "addresses")
     runs = addresses.select("address", "verdict", F.explode(_runs(F.col("address"))).alias("run"))
