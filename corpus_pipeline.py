@@ -3,6 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and
 the folder of the other tables.  The result of each is written as Parquet
 before the next one reads it.
+
+Null and empty texts are documents like any other: the classifier judges them,
+and of all of them one stays.  Repeated rows count as copies.  Of equal texts and
+of similar ones the smallest id stays; a null id comes last among copies and is
+similar to nothing.  Texts are read whole at any length.  Without documents there
+are no sequences.  Other columns are kept until the texts are packed.
 """
 
 from __future__ import annotations
@@ -34,8 +40,10 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages; where there is a column ``n_chars``, it follows the text."""
     cleaned = contamination.remove_leaks(docs, table(spark, sf_dir, "benchmark"))
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
