@@ -1,11 +1,12 @@
 """Sales kept up to date delivery by delivery, without reading earlier deliveries again.
 
 The sales files of one UTC landing day are a delivery.  Merging one changes
-four tables of one :class:`RunStore` together:
+five tables of one :class:`RunStore` together:
 
 * ``versions``    the latest valid version of every transaction
 * ``quarantine``  the invalid rows of every landing day
 * ``figures``     revenue and number of sales per product, client and day
+* ``feed``        what each landing day changed, for systems that follow the sales
 * ``days``        which landing days are merged, and how many rows each had
 
 A correction takes the revenue of the version that it replaces out of its
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
@@ -29,7 +30,7 @@ from silverline.plans import clients as clients_plan
 from silverline.plans import sales as sales_plan
 from silverline.plans.gold import MONEY, money_sum
 from silverline.sources import landing
-from silverline.sources.workspace import fresh_folder
+from silverline.sources.workspace import fresh_folder, materialize
 from silverline.sources.zones import GOLD, Zones
 
 KEY = "transaction_id"
@@ -39,6 +40,17 @@ VERSIONS_SCHEMA = StructType([*UPSERT_SCHEMA.fields, StructField("src_file", Str
 VERSION_ORDER = ["landed_at", "src_file", "total", "quantity", "product", "sale_date", "client_id"]
 QUARANTINE_SCHEMA = StructType([*sales_plan.QUARANTINE_SCHEMA.fields, StructField("landed_day", DateType())])
 FIGURES_SCHEMA = StructType().add("grouping", "string").add("group_key", "string").add("revenue", MONEY).add("n_sales", "long")
+#: What a change in the feed may consist of.
+FEED_VALUES = ["sale_date", "client_id", "product", "price", "quantity", "total"]
+FEED_SCHEMA = StructType(
+    [
+        StructField("landed_day", DateType()),
+        sales_plan.SILVER_SCHEMA[KEY],
+        StructField("change", StringType()),
+        *(sales_plan.SILVER_SCHEMA[c] for c in FEED_VALUES),
+        *(StructField(f"old_{c}", sales_plan.SILVER_SCHEMA[c].dataType) for c in FEED_VALUES),
+    ]
+)
 DAYS_SCHEMA = StructType().add("day", "date").add("n_rows", "long")
 
 
@@ -72,6 +84,7 @@ def sales_store(spark: SparkSession, path: str) -> RunStore:
             "versions": Table(VERSIONS_SCHEMA, latest_versions),
             "quarantine": Table(QUARANTINE_SCHEMA, _latest_rejects),
             "figures": Table(FIGURES_SCHEMA, _added_up),
+            "feed": Table(FEED_SCHEMA, lambda rows: rows),
             "days": Table(DAYS_SCHEMA, _rows_per_day),
         },
     )
@@ -103,6 +116,23 @@ def changed_figures(stored: DataFrame, merged: DataFrame) -> DataFrame:
     return figures(sides.select(signed).where("v IS NOT NULL").select("sign", "v.*"))
 
 
+def changes_by_day(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The transactions that each landing day of ``rows`` added or changed, with old and new values.
+
+    Only the last version of a transaction and day counts, and only if it is
+    later than the ``stored`` one and has other values than the one before.
+    """
+    whole = version(KEY, VERSION_ORDER, VERSIONS_SCHEMA.fieldNames())
+    daily = rows.where(F.col(KEY).isNotNull()).groupBy(KEY, landing_day().alias("landed_day")).agg(F.max(whole).alias("v"))
+    known = stored.join(daily.select(KEY).distinct(), KEY, "left_semi").select(KEY, F.lit(None).cast("date").alias("landed_day"), whole.alias("v"))
+    in_order = Window.partitionBy(KEY).orderBy(F.col("v"), F.col("landed_day").desc_nulls_last())
+    values = lambda row: F.struct(*(row[c].alias(c) for c in FEED_VALUES))
+    steps = known.unionByName(daily).select(KEY, "landed_day", values(F.col("v")).alias("new"), F.lag(values(F.col("v"))).over(in_order).alias("old"), F.max(F.col("landed_day").isNull()).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("is_older"))
+    changed = steps.where("landed_day IS NOT NULL AND NOT coalesce(is_older, false)").where(~F.col("new").eqNullSafe(F.col("old")))
+    change = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change")
+    return changed.select("landed_day", KEY, change, "new.*", *(F.col(f"old.{c}").alias(f"old_{c}") for c in FEED_VALUES))
+
+
 def _shared_runs(days: dict[dt.date, int], rows_per_run: int) -> list[list[dt.date]]:
     """Successive days in groups of at most ``rows_per_run`` rows; a day with more is alone."""
     groups: list[list[dt.date]] = []
@@ -148,8 +178,10 @@ def merge_days(store: RunStore, run: Run, raw: DataFrame, days: dict[dt.date, in
     """Merge the rows of some landing days, given with their number of rows, as one run."""
     judged = sales_plan.judge_sales(_rows_of(raw, list(days)))
     rejected = sales_plan.quarantine_from_judged(judged, run.folder).withColumn("landed_day", landing_day())
-    versions = valid_rows(judged).select(*sales_plan.silver_columns(), "landed_at", "src_file")
-    n_rows = store.write(run, "quarantine", rejected) + store.write(run, "versions", latest_versions(versions))
+    # Both the versions and the feed read these, so the lines are parsed once for them.
+    versions = materialize(valid_rows(judged).select(*sales_plan.silver_columns(), "landed_at", "src_file"), "landed-versions")
+    n_rows = store.write(run, "quarantine", rejected) + store.write(run, "feed", changes_by_day(store.read("versions"), versions))
+    n_rows += store.write(run, "versions", latest_versions(versions))
     n_rows += store.write(run, "figures", changed_figures(store.rows("versions"), store.rows("versions", [run])))
     n_rows += store.write(run, "days", store.spark.createDataFrame(list(days.items()), DAYS_SCHEMA).coalesce(1))
     store.commit(run, n_rows)
@@ -161,6 +193,12 @@ def sales_upsert_by_id(spark: SparkSession, source_dir: str, rows_per_run: int =
     return store.read("versions").select(*UPSERT_SCHEMA.fieldNames())
 
 
+def sales_change_feed(spark: SparkSession, source_dir: str, rows_per_run: int = 1_000_000) -> DataFrame:
+    """Merge all landed sales into a fresh store; what each landing day inserted or updated."""
+    store = merge_deliveries(spark, landing.read_sales(spark, source_dir), fresh_folder(spark, "change-feed"), rows_per_run)
+    return store.read("feed")
+
+
 GOLD_SCHEMA = StructType().add("table_name", "string").add("group_key", "string").add("revenue", MONEY).add("n_sales", "long")
 
 
@@ -205,6 +243,19 @@ SALES_UPSERT_BY_ID_SQL = (
     "WHERE transaction_id IS NOT NULL) r WHERE rn = 1"
 )
 
+# The last version per transaction and landing day, next to the one before.
+SALES_CHANGE_FEED_SQL = (
+    "SELECT landed_day, transaction_id, CASE WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS change, "
+    + ", ".join(FEED_VALUES) + ", " + ", ".join(f"old.{c} AS old_{c}" for c in FEED_VALUES)
+    + " FROM (SELECT *, lag(new) OVER (PARTITION BY transaction_id ORDER BY landed_day) AS old FROM (SELECT *, struct_pack("
+    + ", ".join(f"{c} := {c}" for c in FEED_VALUES)
+    + ") AS new FROM ("
+    + SALES_UPSERT_BY_ID_SQL.replace("SELECT transaction_id,", "SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day, transaction_id,", 1).replace(
+        "PARTITION BY transaction_id", "PARTITION BY transaction_id, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)"
+    )
+    + "))) WHERE new IS DISTINCT FROM old"
+)
+
 # Revenue and sales per product, client country and day, rebuilt from the latest versions.
 INCREMENTAL_GOLD_REFRESH_SQL = f"""
 WITH s AS ({SALES_UPSERT_BY_ID_SQL}),

@@ -6,7 +6,7 @@ the cleaning job, so their figures reconcile with the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.json import is_json_object
@@ -138,6 +138,31 @@ def event_field_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_inventory(landing.read_events(spark, source_dir))
 
 
+def fields_by_day(lines: DataFrame) -> DataFrame:
+    """Per UTC landing day, how many JSON-object lines carry each top-level key, and when keys appear or vanish.
+
+    A key appears if the day before with such lines has none that carries it,
+    and vanishes if the next one has none; both are NULL where there is no such
+    day.  Lines are counted per day and key before anything is put in order.
+    """
+    keys = lines.where(is_json_object(F.col("line"))).select(F.to_date(utc_wall_clock(F.col("landed_at"))).alias("landed_day"), F.array_distinct(F.json_object_keys("line")).alias("keys"))
+    # A NULL key stands for the line itself.
+    counted = keys.select("landed_day", F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("field")).groupBy("landed_day", "field").agg(F.count("*").alias("n_with"))
+    totals = counted.where("field IS NULL").select("landed_day", F.col("n_with").alias("n_lines"))
+    days = totals.agg(F.array_sort(F.collect_set("landed_day")).alias("days")).select(F.posexplode("days").alias("day_no", "landed_day"), F.size("days").alias("n_days"))
+    dated = counted.where("field IS NOT NULL").join(totals.join(days, "landed_day"), "landed_day")
+    in_order = Window.partitionBy("field").orderBy("day_no")
+    absent = lambda neighbour, other: F.coalesce(neighbour != other, F.lit(True))
+    appeared = F.when(F.col("day_no") > 0, absent(F.lag("day_no").over(in_order), F.col("day_no") - 1))
+    vanished = F.when(F.col("day_no") < F.col("n_days") - 1, absent(F.lead("day_no").over(in_order), F.col("day_no") + 1))
+    return dated.select("landed_day", "field", "n_lines", "n_with", (F.col("n_with") / F.col("n_lines")).alias("share"), appeared.alias("appeared"), vanished.alias("vanished"))
+
+
+def event_schema_drift_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day, the share of event lines that carry each top-level field."""
+    return fields_by_day(landing.read_events(spark, source_dir))
+
+
 # ASCII white space, as in Java's and RE2's \s.
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
@@ -245,6 +270,20 @@ FROM (
 GROUP BY field
 """
 
+# Fields per landing day, with a look at the day before and after.
+EVENT_SCHEMA_DRIFT_BY_DAY_SQL = """
+WITH o AS (
+  SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day, line FROM event_lines
+  WHERE CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END),
+d AS (SELECT landed_day, count(*) AS n_lines, lag(landed_day) OVER w AS before, lead(landed_day) OVER w AS after FROM o GROUP BY landed_day WINDOW w AS (ORDER BY landed_day)),
+f AS (SELECT landed_day, unnest(list_distinct(json_keys(line))) AS field FROM o),
+c AS (SELECT landed_day, field, count(*) AS n_with FROM f GROUP BY ALL)
+SELECT landed_day, field, n_lines, n_with, n_with / n_lines AS share,
+  CASE WHEN before IS NOT NULL THEN NOT EXISTS (SELECT 1 FROM c x WHERE x.landed_day = before AND x.field = c.field) END AS appeared,
+  CASE WHEN after IS NOT NULL THEN NOT EXISTS (SELECT 1 FROM c x WHERE x.landed_day = after AND x.field = c.field) END AS vanished
+FROM c JOIN d USING (landed_day)
+"""
+
 # Countries stored under several spellings.
 COUNTRY_SPELLING_VARIANTS_SQL = (
     "SELECT norm_country, list_sort(list(DISTINCT country)) AS spellings, count(*) AS n_clients FROM ("

@@ -19,6 +19,7 @@ from tests.sqlcheck import assert_same
 CASES = [
     ("sales_upsert_by_id", deliveries.sales_upsert_by_id, deliveries.SALES_UPSERT_BY_ID_SQL),
     ("incremental_gold_refresh", deliveries.incremental_gold_refresh, deliveries.INCREMENTAL_GOLD_REFRESH_SQL),
+    ("sales_change_feed", deliveries.sales_change_feed, deliveries.SALES_CHANGE_FEED_SQL),
 ]
 
 
@@ -30,8 +31,12 @@ def test_matches_sql(spark, data_root, folder, name, query, sql):
 
 
 def contents(store):
-    """All tables of a store but for the runs that quarantined the rows."""
-    return {name: sorted(map(repr, store.read(name).drop("batch_id").collect())) for name in store.tables}
+    """The tables of a store, without the names of runs; the feed depends on the order of deliveries."""
+    return {name: sorted(map(repr, store.read(name).drop("batch_id").collect())) for name in store.tables if name != "feed"}
+
+
+def test_the_feed_is_the_same_in_several_runs(spark, sf_small):
+    assert_same(deliveries.sales_change_feed(spark, sf_small, rows_per_run=1000), sf_small, deliveries.SALES_CHANGE_FEED_SQL)
 
 
 def test_split_days_and_stopped_runs_change_nothing(spark, sf_small, tmp_path):
@@ -50,6 +55,12 @@ def test_split_days_and_stopped_runs_change_nothing(spark, sf_small, tmp_path):
     deliveries.merge_deliveries(spark, raw.where((day >= early) & (day <= split)), path)
     parts = deliveries.merge_deliveries(spark, raw, path, rows_per_run=1000)
     assert contents(parts) == whole
+    # Whatever came late, each sale is inserted once, and its last change gives its latest version.
+    feed, latest = parts.read("feed").collect(), {row.transaction_id: row for row in parts.read("versions").collect()}
+    assert sorted(row.transaction_id for row in feed if row.change == "inserted") == sorted(latest)
+    outdated = {(row.transaction_id, *(row[f"old_{c}"] for c in deliveries.FEED_VALUES)) for row in feed if row.change == "updated"}
+    news = {(row.transaction_id, *(row[c] for c in deliveries.FEED_VALUES)) for row in feed}
+    assert outdated <= news and {(i, *(row[c] for c in deliveries.FEED_VALUES)) for i, row in latest.items()} <= news
     runs = parts.runs()
     assert [run.first for run in runs[1:]] == [run.last + 1 for run in runs[:-1]]
     assert all(older.n_rows >= 2 * newer.n_rows for older, newer in zip(runs[:-1], runs[1:]))
