@@ -18,6 +18,7 @@ CASES = [
     ("duplicate_counts", profiling.duplicate_counts, profiling.DUPLICATE_COUNTS_SQL, False),
     ("column_profile", profiling.column_profile, profiling.COLUMN_PROFILE_SQL, False),
     ("event_field_inventory", profiling.event_field_inventory, profiling.EVENT_FIELD_INVENTORY_SQL, False),
+    ("event_schema_drift_by_day", profiling.event_schema_drift_by_day, profiling.EVENT_SCHEMA_DRIFT_BY_DAY_SQL, False),
     ("country_spelling_variants", profiling.country_spelling_variants, profiling.COUNTRY_SPELLING_VARIANTS_SQL, False),
 ]
 

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from silverline.plans import behaviour, monitoring, profiling, storage
+from silverline.plans import behaviour, deliveries, monitoring, profiling
 from tests.sqlcheck import assert_same
 
 CASES = [
     ("late_arrivals", profiling.late_arrivals, profiling.LATE_ARRIVALS_SQL),
     ("daily_reject_rate", monitoring.daily_reject_rate, monitoring.DAILY_REJECT_RATE_SQL),
-    ("sales_upsert_by_id", storage.sales_upsert_by_id, storage.SALES_UPSERT_BY_ID_SQL),
+    ("sales_upsert_by_id", deliveries.sales_upsert_by_id, deliveries.SALES_UPSERT_BY_ID_SQL),
     ("hourly_event_counts", behaviour.hourly_event_counts, behaviour.HOURLY_EVENT_COUNTS_SQL),
     ("log_error_rate_by_service_hour", behaviour.log_error_rate_by_service_hour, behaviour.LOG_ERROR_RATE_BY_SERVICE_HOUR_SQL),
     ("user_sessions", behaviour.user_sessions, behaviour.USER_SESSIONS_SQL),
