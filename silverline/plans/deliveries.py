@@ -59,8 +59,8 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, KEY, VERSION_ORDER, VERSIONS_SCHEMA.fieldNames())
 
 
-def _latest_rejects(rows: DataFrame) -> DataFrame:
-    """The invalid rows of each landing day as of the last run that read it."""
+def latest_of_each_day(rows: DataFrame) -> DataFrame:
+    """The rows of each landing day as of the last run that read it."""
     last = rows.groupBy("landed_day").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(last, ["landed_day", "batch_id"], "left_semi")
 
@@ -82,7 +82,7 @@ def sales_store(spark: SparkSession, path: str) -> RunStore:
         path,
         {
             "versions": Table(VERSIONS_SCHEMA, latest_versions),
-            "quarantine": Table(QUARANTINE_SCHEMA, _latest_rejects),
+            "quarantine": Table(QUARANTINE_SCHEMA, latest_of_each_day),
             "figures": Table(FIGURES_SCHEMA, _added_up),
             "feed": Table(FEED_SCHEMA, lambda rows: rows),
             "days": Table(DAYS_SCHEMA, _rows_per_day),
@@ -146,7 +146,7 @@ def _shared_runs(days: dict[dt.date, int], rows_per_run: int) -> list[list[dt.da
     return groups
 
 
-def _rows_of(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+def rows_landed_on(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     """The rows that landed on ``days``.
 
     The range reaches the Parquet statistics; the list leaves out days within it.
@@ -176,7 +176,7 @@ def merge_deliveries(spark: SparkSession, raw: DataFrame, path: str, rows_per_ru
 
 def merge_days(store: RunStore, run: Run, raw: DataFrame, days: dict[dt.date, int]) -> None:
     """Merge the rows of some landing days, given with their number of rows, as one run."""
-    judged = sales_plan.judge_sales(_rows_of(raw, list(days)))
+    judged = sales_plan.judge_sales(rows_landed_on(raw, list(days)))
     rejected = sales_plan.quarantine_from_judged(judged, run.folder).withColumn("landed_day", landing_day())
     # Both the versions and the feed read these, so the lines are parsed once for them.
     versions = materialize(valid_rows(judged).select(*sales_plan.silver_columns(), "landed_at", "src_file"), "landed-versions")

@@ -98,10 +98,10 @@ def judge_events(raw: DataFrame) -> DataFrame:
     return judge(read_values(raw), event_rules())
 
 
-def silver_from_judged(judged: DataFrame) -> DataFrame:
-    """Typed Silver rows of the valid judged events."""
+def silver_from_judged(judged: DataFrame, *kept: str) -> DataFrame:
+    """Typed Silver rows of the valid judged events, with the ``kept`` columns added."""
     return valid_rows(judged).select(
-        F.col("v_user_id").alias("user_id"), F.col("event"), F.col("v_ts").alias("ts")
+        F.col("v_user_id").alias("user_id"), F.col("event"), F.col("v_ts").alias("ts"), *kept
     )
 
 

@@ -66,9 +66,9 @@ def judge_logs(raw: DataFrame) -> DataFrame:
     return judge(parse_lines(raw), log_rules())
 
 
-def silver_from_judged(judged: DataFrame) -> DataFrame:
-    """Typed Silver rows of the valid judged log lines."""
-    return valid_rows(judged).select(F.col("v_ts").alias("ts"), "level", "service")
+def silver_from_judged(judged: DataFrame, *kept: str) -> DataFrame:
+    """Typed Silver rows of the valid judged log lines, with the ``kept`` columns added."""
+    return valid_rows(judged).select(F.col("v_ts").alias("ts"), "level", "service", *kept)
 
 
 def quarantine_from_judged(judged: DataFrame, batch_id: str) -> DataFrame:

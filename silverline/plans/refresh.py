@@ -79,11 +79,8 @@ def clean_all(spark: SparkSession, sources: dict[str, DataFrame | None], zones:
     return spark.createDataFrame(rows, CLEAN_COUNTS_SCHEMA)
 
 
-def build_gold(spark: SparkSession, zones: Zones) -> DataFrame:
-    """Write the four Gold tables from Silver; missing Silver logs give an empty log table."""
-    sales = sales_plan.silver_sales(zones)
-    clients = zones.read(SILVER, "clients", clients_plan.SCHEMA)
-    logs = zones.read_or_empty(SILVER, "logs", logs_plan.SILVER_SCHEMA)
+def write_gold(zones: Zones, sales: DataFrame, clients: DataFrame, logs: DataFrame) -> DataFrame:
+    """Write the four Gold tables from Silver frames; rows per table."""
     n = run_concurrently(
         {
             "revenue_by_product": lambda: zones.write(gold.revenue_per_product(sales), GOLD, "revenue_by_product"),
@@ -92,7 +89,13 @@ def build_gold(spark: SparkSession, zones: Zones) -> DataFrame:
             "log_level_counts": lambda: zones.write(gold.logs_per_level(logs), GOLD, "log_level_counts"),
         }
     )
-    return spark.createDataFrame([(t, n[t]) for t in GOLD_TABLES], GOLD_COUNTS_SCHEMA)
+    return zones.spark.createDataFrame([(t, n[t]) for t in GOLD_TABLES], GOLD_COUNTS_SCHEMA)
+
+
+def build_gold(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Write the four Gold tables from Silver; missing Silver logs give an empty log table."""
+    clients = zones.read(SILVER, "clients", clients_plan.SCHEMA)
+    return write_gold(zones, sales_plan.silver_sales(zones), clients, zones.read_or_empty(SILVER, "logs", logs_plan.SILVER_SCHEMA))
 
 
 def refresh_from_bronze(spark: SparkSession, zones: Zones, landed_counts: dict[str, int], batch_id: str) -> DataFrame:

@@ -112,9 +112,9 @@ def silver_columns() -> list:
     ]
 
 
-def silver_from_judged(judged: DataFrame) -> DataFrame:
-    """Typed Silver rows of the valid judged sales."""
-    return valid_rows(judged).select(*silver_columns())
+def silver_from_judged(judged: DataFrame, *kept: str) -> DataFrame:
+    """Typed Silver rows of the valid judged sales, with the ``kept`` columns added."""
+    return valid_rows(judged).select(*silver_columns(), *kept)
 
 
 def quarantine_from_judged(judged: DataFrame, batch_id: str) -> DataFrame:
