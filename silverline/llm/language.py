@@ -24,15 +24,37 @@ from silverline.llm.texts import hash_share, held_out
 #: Stands before every text, so that its first bytes have a context too.
 LEAD = b"\n\n\n"
 UNDETERMINED = "und"
+#: Bytes whose code lengths are looked up at once, a number for each language.
+PIECE = 1 << 20
 
 
-def _grams(texts: list[bytes]) -> np.ndarray:
+def _pieces(texts: list[bytes], size: int = PIECE) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts in groups of about ``size`` bytes, as the place of each in the list and its bytes after the three before them.
+
+    A longer text is cut, so memory does not depend on the length of texts.
+    """
+    places, parts, held = [], [], 0
+    for place, text in enumerate(texts):
+        led = LEAD + text
+        for start in range(0, len(text), size):
+            part = led[start : start + size + len(LEAD)]
+            if parts and held + len(part) > size:
+                yield places, parts
+                places, parts, held = [], [], 0
+            places.append(place)
+            parts.append(part)
+            held += len(part)
+    if parts:
+        yield places, parts
+
+
+def _grams(parts: list[bytes]) -> np.ndarray:
     """Every byte with the three before it, as one number."""
     found = []
-    for text in texts:
-        x = np.frombuffer(LEAD + text, np.uint8).astype(np.uint32)
+    for part in parts:
+        x = np.frombuffer(part, np.uint8).astype(np.uint32)
         found.append(x[:-3] << 24 | x[1:-2] << 16 | x[2:-1] << 8 | x[3:])
-    return np.concatenate(found) if found else np.empty(0, np.uint32)
+    return np.concatenate(found)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -49,17 +71,21 @@ class ContextTrees:
     contexts: np.ndarray
     bits: np.ndarray
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Bits of each text in each language."""
-        joined = np.frombuffer(b"".join(part for text in texts for part in (LEAD, text)), np.uint8)
-        x = self.symbols[joined]
+    def code_lengths(self, texts: list[bytes], size: int = PIECE) -> np.ndarray:
+        """Bits of each text in each language, worked out for about ``size`` bytes at a time."""
+        total = np.zeros((len(texts), len(self.languages)))
+        for places, parts in _pieces(texts, size):
+            np.add.at(total, places, self._part_lengths(parts))
+        return total
+
+    def _part_lengths(self, parts: list[bytes]) -> np.ndarray:
+        x = self.symbols[np.frombuffer(b"".join(parts), np.uint8)]
         size = int(self.symbols.max()) + 1
         row = self.contexts[(x[:-3] * size + x[1:-2]) * size + x[2:-1]]
         bits = self.bits[row * size + x[3:]]
-        ends = np.cumsum([len(text) + len(LEAD) for text in texts])
-        places = np.stack((ends - [len(text) + len(LEAD) for text in texts], ends - len(LEAD)), 1).ravel()
-        sums = np.add.reduceat(np.concatenate((bits, np.zeros((1, bits.shape[1]), bits.dtype))), places, axis=0, dtype=np.float64)[::2]
-        return sums * (places[1::2] > places[::2])[:, None]
+        ends = np.cumsum([len(part) for part in parts])
+        bounds = np.stack((ends - [len(part) for part in parts], ends - len(LEAD)), 1).ravel()
+        return np.add.reduceat(np.concatenate((bits, np.zeros((1, bits.shape[1]), bits.dtype))), bounds, axis=0, dtype=np.float64)[::2]
 
 
 def build(grams: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> ContextTrees:
@@ -113,8 +139,9 @@ def fit(df: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "
             langs = batch.column("lang").to_pylist()
             texts = batch.column("text").to_pylist()
             for name in set(langs):
-                grams, counts = np.unique(_grams([text for text, own in zip(texts, langs, strict=True) if own == name]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
+                for _, parts in _pieces([text for text, own in zip(texts, langs, strict=True) if own == name], 8 * PIECE):
+                    grams, counts = np.unique(_grams(parts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
 
     counted = chosen.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, gram long, n long")
     found = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
@@ -128,7 +155,9 @@ def predicted_language(df: DataFrame, trees: ContextTrees | None, text: str = "t
 
     The score is the probability of the language among those learnt, all
     equally likely beforehand.  A null text, or one without a letter, is
-    ``und`` with score 0; so is every text without a model.
+    ``und`` with score 0; so is every text without a model.  Of equally likely
+    languages the first in alphabetical order wins.  Long texts are read whole,
+    in pieces.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
     shared = df.sparkSession.sparkContext.broadcast(trees)
@@ -140,19 +169,13 @@ def predicted_language(df: DataFrame, trees: ContextTrees | None, text: str = "t
             lettered = pc.fill_null(pc.match_substring_regex(batch, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             texts = batch.cast(pa.binary()).to_pylist()
             langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            rows = np.flatnonzero(lettered) if model else []
-            start = 0
-            while start < len(rows):
-                stop, size = start, 0
-                while stop < len(rows) and (stop == start or size + len(texts[rows[stop]]) <= 1 << 20):
-                    size += len(texts[rows[stop]])
-                    stop += 1
-                bits = model.code_lengths([texts[i] for i in rows[start:stop]])
+            rows = np.flatnonzero(lettered) if model else np.empty(0, int)
+            if len(rows):
+                bits = model.code_lengths([texts[i] for i in rows])
                 best = bits.argmin(1)
                 chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-                for i, language, score in zip(rows[start:stop].tolist(), best.tolist(), chance.tolist(), strict=True):
+                for i, language, score in zip(rows.tolist(), best.tolist(), chance.tolist(), strict=True):
                     langs[i], scores[i] = model.languages[language], score
-                start = stop
             yield pa.StructArray.from_arrays([pa.array(langs), pa.array(scores)], fields=list(kind))
 
     return predict(F.col(text))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import itertools
+import math
 import os
 import random
 import re
@@ -184,6 +185,26 @@ def test_languages_are_told_apart(spark):
     assert bits.shape == (3, 2) and bits[1].tolist() == [0, 0] and (bits[2] > 8).all()
 
 
+def test_code_lengths_equal_a_walk_through_the_contexts():
+    draw = random.Random(4)  # made-up texts of two letter mixes
+    texts = {"one": [bytes(draw.choices(b"aab c", k=60)) for _ in range(5)], "two": [bytes(draw.choices(b"bccd ", k=60)) for _ in range(5)]}
+    seen = collections.Counter((name, (language.LEAD + text)[i - n : i], text[i - 3 : i - 2]) for name, own in texts.items() for text in own for i in range(3, len(text) + 3) for n in range(4))
+
+    def chance(name, context, byte):
+        counts = {b: n for (own, before, b), n in seen.items() if own == name and before == context}
+        shorter = lambda: chance(name, context[1:], byte) if context else 1 / 256
+        if not counts:
+            return shorter()
+        return counts.get(byte, len(counts) * shorter()) / (sum(counts.values()) + len(counts))
+
+    grams = [(name, gram) for name, own in texts.items() for gram in language._grams([language.LEAD + text for text in own]).tolist()]
+    model = language.build(np.array([gram for _, gram in grams], np.uint32), np.array([name for name, _ in grams]), np.ones(len(grams), int))
+    new = [bytes(draw.choices(b"abcdx ", k=draw.randrange(50))) for _ in range(20)]
+    want = [[-sum(math.log2(chance(name, (language.LEAD + text)[i : i + 3], text[i : i + 1])) for i in range(len(text))) for name in model.languages] for text in new]
+    for size in (language.PIECE, 7, 1):  # texts cut into pieces have the same lengths
+        assert np.allclose(model.code_lengths(new, size), want, rtol=1e-5)
+
+
 def test_personal_data_equal_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["Mail a.b@c.example.com_x@y.org, ü 10.0.0.1 and 1.2.3.4.5, 300.1.1.1", "+1 (555) 010-9999, 4111 1111 1111 1111, 4111111111111112, +1 555 4111 1111 1111 1111 1111", "1" * 5000, "a@b", "1.2.3.4"]
