@@ -48,9 +48,13 @@ def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_product_master(sales_plan.load_valid_sales(spark, source_dir), Zones(spark, fresh_folder(spark, "product-master")))
 
 
+# DuckDB lowers every capital sigma to the same letter, so those that end a word are replaced before.
+_KEY_SQL = f"lower(regexp_replace(trim(spelling, '{WHITE_SPACE}'), '(\\p{{L}})\u03a3(\\P{{L}}|$)', '\\1\u03c2\\2', 'g'))"
+
 # The most frequent spelling of each product, for every spelling.
-PRODUCT_MASTER_SQL = (
-    "SELECT spelling, first_value(spelling) OVER (PARTITION BY lower(trim(spelling, '" + WHITE_SPACE + "')) ORDER BY n_sales DESC, spelling) AS product, "
-    "n_sales, revenue FROM (SELECT product AS spelling, count(*) AS n_sales, CAST(sum(total) AS DECIMAL(38,2)) AS revenue "
-    "FROM (" + sales_plan.VALID_SALES_SQL + ") v GROUP BY product) s"
-)
+PRODUCT_MASTER_SQL = f"""
+SELECT spelling, first_value(spelling) OVER (PARTITION BY {_KEY_SQL} ORDER BY n_sales DESC, spelling) AS product, n_sales, revenue
+FROM (
+  SELECT product AS spelling, count(*) AS n_sales, CAST(sum(total) AS DECIMAL(38,2)) AS revenue
+  FROM ({sales_plan.VALID_SALES_SQL}) v GROUP BY product) s
+"""

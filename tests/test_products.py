@@ -12,7 +12,7 @@ from silverline.sources.zones import Zones
 from tests.sqlcheck import assert_same
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "odd"])
 def test_matches_sql(spark, data_root, folder):
     source = os.path.join(data_root, folder)
     assert_same(products.product_master(spark, source), source, products.PRODUCT_MASTER_SQL)
