@@ -68,11 +68,16 @@ def _best(ids: np.ndarray, scores: np.ndarray, window: tuple[float, float], coun
 
 
 def _blocks(df: DataFrame, anchors: DataFrame, keys: list[str], n_anchors: int, n_rows: int):
-    """Anchors and candidates dealt to the cells of a grid, where each pair meets once."""
+    """Anchors and candidates dealt to the cells of a grid, where each pair meets once.
+
+    Both sides number the cells by the same type: equal numbers of two types
+    would be sent to different partitions.
+    """
     down, across = math.ceil(n_anchors / ANCHORS) or 1, math.ceil(n_rows / CANDIDATES) or 1
     cell = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = anchors.withColumn("a", F.pmod(F.xxhash64("id"), F.lit(down))).withColumn("c", cell(across))
-    right = df.withColumn("c", F.pmod(F.xxhash64("id"), F.lit(across))).withColumn("a", cell(down))
+    dealt = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    left = anchors.withColumn("a", dealt(down)).withColumn("c", cell(across))
+    right = df.withColumn("c", dealt(across)).withColumn("a", cell(down))
     return left.groupBy(*keys, "a", "c").cogroup(right.groupBy(*keys, "a", "c"))
 
 

@@ -43,6 +43,17 @@ def test_negatives_equal_a_full_sort(spark, monkeypatch, candidates):
     assert sorted(map(tuple, found.collect())) == want and len(want) > 300
 
 
+def test_pairs_meet_in_every_partition(spark):
+    draw = random.Random(3)
+    rows = [(i, draw.randrange(5), [draw.randrange(-99, 99) / 256 for _ in range(6)]) for i in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = negatives.hard_negatives(spark.createDataFrame([(*row, 1, "x") for row in rows], SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found)) == by_full_sort(rows, lambda i: i % 10 == 0)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, 1, [1.0], 1, "x"), (1, 1, [1.0], 1, "x"), (2, 2, [0.5, 9.0], 1, "x"), (3, 2, [], 1, "x")], SCHEMA)
     found = negatives.hard_negatives(table, F.col("vec_id") == 0).collect()
