@@ -10,8 +10,8 @@ five tables of one :class:`RunStore` together:
 * ``days``        which landing days are merged, and how many rows each had
 
 A correction takes the revenue of the version that it replaces out of its
-groups and puts its own in.  Small deliveries share a write; one of at least
-``rows_per_run`` rows is merged and committed by itself.
+groups and puts its own in.  Small deliveries share a write: of at most
+``rows_per_run`` rows, or a few times as many as the store has merged already.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ FEED_SCHEMA = StructType(
     ]
 )
 DAYS_SCHEMA = StructType().add("day", "date").add("n_rows", "long")
+#: How many times the rows merged so far a run may merge.
+GROWTH = 4
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -133,13 +135,19 @@ def changes_by_day(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return changed.select("landed_day", KEY, change, "new.*", *(F.col(f"old.{c}").alias(f"old_{c}") for c in FEED_VALUES))
 
 
-def _shared_runs(days: dict[dt.date, int], rows_per_run: int) -> list[list[dt.date]]:
-    """Successive days in groups of at most ``rows_per_run`` rows; a day with more is alone."""
+def _shared_runs(days: dict[dt.date, int], rows_per_run: int, n_merged: int = 0) -> list[list[dt.date]]:
+    """Successive days in groups of at most ``rows_per_run`` rows, or ``GROWTH`` times what is merged before them.
+
+    Every run reads the stored versions, so runs of one size would read a
+    growing store ever more often.  Runs that grow with the store read less
+    than they merge.  A day with more rows than its group may have is alone.
+    """
     groups: list[list[dt.date]] = []
     size = 0
     for day, n_rows in sorted(days.items()):
-        if not groups or size + n_rows > rows_per_run:
+        if not groups or size + n_rows > max(rows_per_run, GROWTH * n_merged):
             groups.append([])
+            n_merged += size
             size = 0
         groups[-1].append(day)
         size += n_rows
@@ -168,7 +176,7 @@ def merge_deliveries(spark: SparkSession, raw: DataFrame, path: str, rows_per_ru
     done = {row.day: row.n_rows for row in store.read("days").collect()}
     landed = {row.day: row["count"] for row in raw.groupBy(landing_day().alias("day")).count().collect()}
     new = {day: n_rows for day, n_rows in landed.items() if day and n_rows > done.get(day, 0)}
-    for days in _shared_runs(new, rows_per_run):
+    for days in _shared_runs(new, rows_per_run, sum(done.values())):
         merge_days(store, store.next_run(), raw, {day: new[day] for day in days})
         store.compact()
     return store

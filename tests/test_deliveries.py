@@ -97,6 +97,16 @@ def test_a_correction_moves_its_revenue(spark, tmp_path):
     assert [(row.transaction_id, row.landed_day) for row in rejects] == [("2", dt.date(2024, 1, 5))]
 
 
+def test_runs_grow_with_the_store():
+    days = {dt.date(2020, 1, 1) + dt.timedelta(days=i): 100 for i in range(2000)}
+    runs = deliveries._shared_runs(days, rows_per_run=200)
+    assert [day for run in runs for day in run] == sorted(days)
+    # Each run reads what is stored before it; together they read no more than they merge.
+    assert sum(len(run) * (len(runs) - 1 - i) for i, run in enumerate(runs)) <= len(days)
+    # A store that is up to date merges the next days with what it has, in one run.
+    assert len(deliveries._shared_runs(days, 200, n_merged=100 * len(days))) == 1
+
+
 def test_runs_held_by_a_compaction_are_not_read(spark, tmp_path):
     store = deliveries.sales_store(spark, str(tmp_path))
     for run, size in [(Run(0, 0), 5), (Run(1, 1), 5), (Run(0, 1), 10), (Run(2, 2), 1)]:
