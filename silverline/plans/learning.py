@@ -179,7 +179,8 @@ def propensity_examples(events: DataFrame, as_of: dt.date, step_days: int = 7) -
         F.count_if(F.col("event") == "add_to_cart").alias("n_cart"),
         F.count_if(F.col("event") == "remove_from_cart").alias("n_uncart"),
         F.count_if(F.col("event") == "purchase").alias("n_purchase"),
-        F.count_distinct("day").alias("n_days"),
+        # A bit for each day of the lookback: a distinct count would group by day as well.
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, datediff(cutoff, day))"))).cast("long").alias("n_days"),
         F.min(F.datediff("cutoff", "day")).alias("days_since_last"),
         F.count_if(F.datediff("cutoff", "day") <= 7).alias("n_events_7d"),
         F.count_if((F.datediff("cutoff", "day") <= 7) & (F.col("event") == "add_to_cart")).alias("n_cart_7d"),

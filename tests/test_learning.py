@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -60,6 +61,17 @@ def test_a_weak_partner_of_several_products_is_recommended(spark):
     assert [r["product"] for r in found.where("client_id = 0").collect()] == ["X"]
 
 
+def test_active_days_are_counted_without_a_group_per_day(spark):
+    days = [1, 1, 2, 27, 28, 29]  # before the cutoff; the last is too old for it
+    rows = [(7, "view", dt.datetime(2024, 3, 1) - dt.timedelta(days=n)) for n in days]
+    events = spark.createDataFrame(rows, "user_id long, event string, ts timestamp_ntz")
+    examples = learning.propensity_examples(events, dt.date(2024, 3, 1))
+    latest = examples.where("cutoff = DATE '2024-03-01'").first()
+    assert (latest.n_events, latest.n_days, latest.days_since_last) == (5, 4, 1)
+    plan = examples._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[user_id" in plan and not [line for line in plan.split("\n") if "keys=[user_id" in line and "day#" in line.split("functions=")[0]]
+
+
 def test_propensity_covers_all_recent_users(spark, source):
     import datetime as dt
 
