@@ -1,13 +1,15 @@
 """Exact completeness profile of every column of a table.
 
-The table is unpivoted to ``(column, value)`` pairs and aggregated twice:
-first per distinct value (a partial aggregate, so repeated values collapse
-before the shuffle), then per column.  This is one scan and one shuffle of
-distinct values per column, however many columns there are.
+Each column is aggregated by itself, twice: first per distinct value (a partial
+aggregate, so repeated values collapse before the shuffle), then as a whole.
+Every branch reads only its own column, and a task holds the values of one
+column at a time, however many columns there are.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
@@ -22,24 +24,22 @@ def _as_text(field: StructField) -> Column:
     return (F.unix_micros(value) if isinstance(field.dataType, TimestampType) else value).cast("string")
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: n_rows, n_null, n_empty, n_blank, n_distinct (non-NULL values)."""
-    pairs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            _as_text(f).alias("value"),
-            F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-        )
-        for f in df.schema.fields
-    ]
-    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    per_value = long.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("c"))
-    text = F.col("is_text")
-    out = per_value.groupBy("column_name").agg(
+def _profile(df: DataFrame, field: StructField) -> DataFrame:
+    """The profile of one column; no row if the table is empty."""
+    per_value = df.groupBy(_as_text(field).alias("value")).agg(F.count(F.lit(1)).alias("c"))
+    text, value = F.lit(isinstance(field.dataType, StringType)), F.col("value")
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("c")).otherwise(0)).cast("bigint")
+    figures = per_value.agg(
         F.sum("c").cast("bigint").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).cast("bigint").alias("n_null"),
-        F.sum(F.when(text & (F.col("value") == ""), F.col("c")).otherwise(0)).cast("bigint").alias("n_empty"),
-        F.sum(F.when(text & F.col("value").rlike(BLANK), F.col("c")).otherwise(0)).cast("bigint").alias("n_blank"),
+        rows_where(value.isNull()).alias("n_null"),
+        rows_where(text & (value == "")).alias("n_empty"),
+        rows_where(text & value.rlike(BLANK)).alias("n_blank"),
         F.count("value").alias("n_distinct"),
     )
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_null", "n_empty", "n_blank", "n_distinct")
+    return figures.where("n_rows IS NOT NULL").select(F.lit(field.name).alias("column_name"), "*")
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: n_rows, n_null, n_empty, n_blank, n_distinct (non-NULL values)."""
+    columns = functools.reduce(DataFrame.unionByName, (_profile(df, field) for field in df.schema.fields))
+    return columns.select(F.lit(table_name).alias("table_name"), "*")

@@ -63,3 +63,11 @@ def test_reports_have_no_cross_joins_or_python_udfs(spark, sf_small):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("NestedLoop", "Cartesian", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_each_profiled_column_is_read_and_grouped_by_itself(spark, sf_small):
+    from silverline.operators.profile import column_profile
+
+    sales = landing.read_sales(spark, sf_small)
+    schemas = [part.split("\n")[0] for part in plan_of(column_profile(sales, "sales")).split("ReadSchema: ")[1:]]
+    assert sorted(schemas) == sorted(f"struct<{f.name}:{f.dataType.simpleString()}>" for f in sales.schema.fields)
