@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from silverline.functions.times import utc_wall_clock
-from silverline.operators.quality import valid_rows
+from silverline.functions.times import DAY_US, instant_micros
+from silverline.operators.quality import FAILED_RULES, is_valid
 from silverline.operators.runs import Run, RunStore, Table
 from silverline.operators.upsert import latest_per_key, version
 from silverline.plans import clients as clients_plan
@@ -94,7 +94,7 @@ def sales_store(spark: SparkSession, path: str) -> RunStore:
 
 def landing_day(c: str = "landed_at"):
     """The UTC calendar day of a landing instant."""
-    return F.to_date(utc_wall_clock(F.col(c)))
+    return F.date_from_unix_date(F.floor(instant_micros(F.col(c)) / F.lit(DAY_US)).cast("int"))
 
 
 def figures(sales: DataFrame) -> DataFrame:
@@ -105,31 +105,33 @@ def figures(sales: DataFrame) -> DataFrame:
     return _added_up(counted)
 
 
-def changed_figures(stored: DataFrame, merged: DataFrame) -> DataFrame:
-    """What ``merged`` versions change in the figures of the ``stored`` ones.
+def changed_figures(feed: DataFrame) -> DataFrame:
+    """What the changes in ``feed`` add to the figures: new values are counted, old ones taken out."""
+    counted = ["sale_date", "client_id", "product", "total"]
+    new = F.struct(F.lit(1).alias("sign"), *counted)
+    old = F.struct(F.lit(-1).alias("sign"), *(F.col(f"old_{c}").alias(c) for c in counted))
+    return figures(feed.select(F.inline(F.when(F.col("change") == "updated", F.array(new, old)).otherwise(F.array(new)))))
 
-    Only stored versions of the merged transactions are grouped.
-    """
+
+def latest_per_day(rows: DataFrame) -> DataFrame:
+    """One row per transaction id and landing day, the latest version that landed on it."""
     whole = version(KEY, VERSION_ORDER, VERSIONS_SCHEMA.fieldNames())
-    touched = stored.join(merged.select(KEY), KEY, "left_semi").withColumn("is_stored", F.lit(True))
-    both = touched.unionByName(merged.withColumn("is_stored", F.lit(False)))
-    sides = both.groupBy(KEY).agg(F.max(whole).alias("after"), F.max(F.when(F.col("is_stored"), whole)).alias("before"))
-    signed = F.inline(F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(side).alias("v")) for sign, side in [(1, "after"), (-1, "before")])))
-    return figures(sides.select(signed).where("v IS NOT NULL").select("sign", "v.*"))
+    best = rows.where(F.col(KEY).isNotNull()).groupBy(KEY, landing_day().alias("landed_day")).agg(F.max(whole).alias("v"))
+    return best.select(KEY, "v.*")
 
 
-def changes_by_day(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The transactions that each landing day of ``rows`` added or changed, with old and new values.
+def changes_by_day(stored: DataFrame, daily: DataFrame) -> DataFrame:
+    """The transactions that each landing day of ``daily`` added or changed, with old and new values.
 
-    Only the last version of a transaction and day counts, and only if it is
-    later than the ``stored`` one and has other values than the one before.
+    ``daily`` has one version per transaction and day, ``stored`` any number.
+    A version counts only if it is later than all ``stored`` ones and has other
+    values than the one before.
     """
-    whole = version(KEY, VERSION_ORDER, VERSIONS_SCHEMA.fieldNames())
-    daily = rows.where(F.col(KEY).isNotNull()).groupBy(KEY, landing_day().alias("landed_day")).agg(F.max(whole).alias("v"))
-    known = stored.join(daily.select(KEY).distinct(), KEY, "left_semi").select(KEY, F.lit(None).cast("date").alias("landed_day"), whole.alias("v"))
+    whole = version(KEY, VERSION_ORDER, VERSIONS_SCHEMA.fieldNames()).alias("v")
+    known = stored.join(daily.select(KEY), KEY, "left_semi").select(KEY, F.lit(None).cast("date").alias("landed_day"), whole)
     in_order = Window.partitionBy(KEY).orderBy(F.col("v"), F.col("landed_day").desc_nulls_last())
     values = lambda row: F.struct(*(row[c].alias(c) for c in FEED_VALUES))
-    steps = known.unionByName(daily).select(KEY, "landed_day", values(F.col("v")).alias("new"), F.lag(values(F.col("v"))).over(in_order).alias("old"), F.max(F.col("landed_day").isNull()).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("is_older"))
+    steps = known.unionByName(daily.select(KEY, landing_day().alias("landed_day"), whole)).select(KEY, "landed_day", values(F.col("v")).alias("new"), F.lag(values(F.col("v"))).over(in_order).alias("old"), F.max(F.col("landed_day").isNull()).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("is_older"))
     changed = steps.where("landed_day IS NOT NULL AND NOT coalesce(is_older, false)").where(~F.col("new").eqNullSafe(F.col("old")))
     change = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change")
     return changed.select("landed_day", KEY, change, "new.*", *(F.col(f"old.{c}").alias(f"old_{c}") for c in FEED_VALUES))
@@ -185,12 +187,15 @@ def merge_deliveries(spark: SparkSession, raw: DataFrame, path: str, rows_per_ru
 def merge_days(store: RunStore, run: Run, raw: DataFrame, days: dict[dt.date, int]) -> None:
     """Merge the rows of some landing days, given with their number of rows, as one run."""
     judged = sales_plan.judge_sales(rows_landed_on(raw, list(days)))
-    rejected = sales_plan.quarantine_from_judged(judged, run.folder).withColumn("landed_day", landing_day())
-    # Both the versions and the feed read these, so the lines are parsed once for them.
-    versions = materialize(valid_rows(judged).select(*sales_plan.silver_columns(), "landed_at", "src_file"), "landed-versions")
-    n_rows = store.write(run, "quarantine", rejected) + store.write(run, "feed", changes_by_day(store.read("versions"), versions))
-    n_rows += store.write(run, "versions", latest_versions(versions))
-    n_rows += store.write(run, "figures", changed_figures(store.rows("versions"), store.rows("versions", [run])))
+    # Both kinds of rows come from one pass over the text fields, each with its own columns only.
+    valid = F.when(is_valid(), F.struct(*sales_plan.silver_columns(), "landed_at", "src_file")).alias("valid")
+    rejected = F.when(~is_valid(), F.struct(*sales_plan.RAW_SCHEMA.fieldNames(), FAILED_RULES)).alias("rejected")
+    sorted_out = materialize(judged.select(valid, rejected), "judged-sales")
+    valid, rejected = (sorted_out.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("valid", "rejected"))
+    n_rows = store.write(run, "quarantine", sales_plan.quarantine_from_judged(rejected, run.folder).withColumn("landed_day", landing_day()))
+    n_rows += store.write(run, "versions", latest_per_day(valid))
+    n_rows += store.write(run, "feed", changes_by_day(store.rows("versions"), store.rows("versions", [run])))
+    n_rows += store.write(run, "figures", changed_figures(store.rows("feed", [run])))
     n_rows += store.write(run, "days", store.spark.createDataFrame(list(days.items()), DAYS_SCHEMA).coalesce(1))
     store.commit(run, n_rows)
 

@@ -107,6 +107,14 @@ def test_runs_grow_with_the_store():
     assert len(deliveries._shared_runs(days, 200, n_merged=100 * len(days))) == 1
 
 
+def test_the_feed_gives_the_changes_of_the_figures(spark):
+    day, price = dt.date(2024, 1, 1), Decimal("2.00")
+    # Made-up changes: a new sale, which then moves to another product.
+    rows = [(day, 1, "inserted", day, 7, "Pen", price, 1, price, *[None] * 6), (day, 1, "updated", day, 7, "Cup", price, 2, 2 * price, day, 7, "Pen", price, 1, price)]
+    found = deliveries.changed_figures(spark.createDataFrame(rows, deliveries.FEED_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [("client", "7", 2 * price, 1), ("day", "2024-01-01", 2 * price, 1), ("product", "Cup", 2 * price, 1)]
+
+
 def test_runs_held_by_a_compaction_are_not_read(spark, tmp_path):
     store = deliveries.sales_store(spark, str(tmp_path))
     for run, size in [(Run(0, 0), 5), (Run(1, 1), 5), (Run(0, 1), 10), (Run(2, 2), 1)]:
