@@ -9,7 +9,7 @@ A run that stopped before its commit record is simply done again.  Each table
 has a fold, which turns the rows of several runs into one table: the latest
 version of every key, say, or the sum of figures.  Folds must not depend on how
 the rows are grouped, so neighbouring runs can be folded into one.  That happens
-whenever the older run is not at least twice as large as all newer ones: few
+whenever a run is not at least twice as large as the next one: few
 runs are left to read, and a row is rewritten only as often as the table doubles.
 
 Folders that compaction has replaced stay until the storage's own clean-up.
@@ -49,6 +49,10 @@ class Run:
         return f"run={self.first:08d}-{self.last:08d}"
 
 
+def _size(runs: list[Run]) -> int:
+    return sum(run.n_rows for run in runs)
+
+
 class RunStore:
     """The tables of one folder that change together, run by run."""
 
@@ -96,11 +100,15 @@ class RunStore:
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/{run.folder}")
 
     def compact(self) -> None:
-        """Fold the newest runs into one while the run before them is not at least twice their size."""
-        runs = self.runs()
-        start = len(runs) - 1
-        while start > 0 and runs[start - 1].n_rows < 2 * sum(run.n_rows for run in runs[start:]):
-            start -= 1
-        if len(runs) - start > 1:
-            folded = Run(runs[start].first, runs[-1].last)
-            self.commit(folded, sum(self.write(folded, name, table.fold(self.rows(name, runs[start:]))) for name, table in self.tables.items()))
+        """Fold neighbouring runs until each is at least twice as large as the next."""
+        groups: list[list[Run]] = []
+        for run in self.runs():
+            groups.append([run])
+            while len(groups) > 1 and _size(groups[-2]) < 2 * _size(groups[-1]):
+                groups[-2:] = [groups[-2] + groups[-1]]
+        several = [runs for runs in groups if len(runs) > 1]
+        for runs in several:
+            folded = Run(runs[0].first, runs[-1].last)
+            self.commit(folded, sum(self.write(folded, name, table.fold(self.rows(name, runs))) for name, table in self.tables.items()))
+        if several:
+            self.compact()  # folding may have made a run smaller than twice the next

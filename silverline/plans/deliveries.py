@@ -180,7 +180,7 @@ def merge_deliveries(spark: SparkSession, raw: DataFrame, path: str, rows_per_ru
     new = {day: n_rows for day, n_rows in landed.items() if day and n_rows > done.get(day, 0)}
     for days in _shared_runs(new, rows_per_run, sum(done.values())):
         merge_days(store, store.next_run(), raw, {day: new[day] for day in days})
-        store.compact()
+    store.compact()
     return store
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from silverline.operators.runs import Run
+from silverline.operators.runs import COMMIT_COLUMNS, Run
 from silverline.plans import clients as clients_plan
 from silverline.plans import deliveries
 from silverline.plans import sales as sales_plan
@@ -107,6 +107,13 @@ def test_runs_grow_with_the_store():
     assert len(deliveries._shared_runs(days, 200, n_merged=100 * len(days))) == 1
 
 
+def test_a_backlog_is_rewritten_once_at_most(spark, sf_small, tmp_path):
+    store = deliveries.merge_deliveries(spark, landing.read_sales(spark, sf_small), str(tmp_path), rows_per_run=100)
+    written = [Run(*row[:3]) for row in spark.read.schema(COMMIT_COLUMNS).parquet(f"{store.path}/commits").collect()]
+    folded = [run for run in written if run.last > run.first]
+    assert folded and sum(run.n_rows for run in folded) <= sum(run.n_rows for run in written if run not in folded)
+
+
 def test_the_feed_gives_the_changes_of_the_figures(spark):
     day, price = dt.date(2024, 1, 1), Decimal("2.00")
     # Made-up changes: a new sale, which then moves to another product.
