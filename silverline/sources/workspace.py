@@ -35,14 +35,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/silverline/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
 
     Cuts the lineage of a frame that several branches of a plan read, so the
     source is scanned and parsed once instead of once per branch, and a lost
     executor recomputes from the written table rather than from raw input.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

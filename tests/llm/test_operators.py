@@ -310,6 +310,18 @@ def test_passages_equal_a_search_for_every_run_of_words(spark):
     assert got == want and len(want) > 20
 
 
+def test_repeats_are_not_written_word_by_word(spark, monkeypatch):
+    draw = random.Random(8)  # made-up texts that share long passages
+    fresh = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    shared = [fresh(2000) for _ in range(3)]
+    rows = [(i, " ".join([*fresh(100), *shared[i % 3], *fresh(100)])) for i in range(12)]
+    written, keep = [], passages.materialize
+    monkeypatch.setattr(passages, "materialize", lambda *args, **options: written.append(keep(*args, **options)) or written[-1])
+    found = passages.repeated_passages(frame(spark, rows)).collect()
+    assert sorted((row.doc_id, row.words, row.first_id) for row in found) == [(i, 2000, i % 3) for i in range(3, 12)]
+    assert sum(table.count() for table in written) < sum(row.words for row in found) / 4
+
+
 def test_repeats_are_cut_out_and_the_rest_keeps_its_places(spark):
     same = "ü one two three four five six"
     rows = [(11, same), (12, "New: two three four five, and ünique"), (13, "new: TWO three  four end"), (14, same), *ODD[:3]]
